@@ -1,6 +1,6 @@
 """Column-level helpers built only from Spark's built-in functions."""
 
-from numtable.functions.numeric import (  # noqa: F401
+from numtable.functions.numeric import (
     clip,
     finite_or_null,
     is_missing,
@@ -15,3 +15,7 @@ from numtable.functions.numeric import (  # noqa: F401
     sigmoid,
     truncate_to,
 )
+
+__all__ = ["clip", "finite_or_null", "is_missing", "nan_to_null", "parse_decimal_text",
+           "round_half_away", "safe_div", "safe_exp", "safe_ln", "safe_log1p", "safe_sqrt",
+           "sigmoid", "truncate_to"]
