@@ -82,6 +82,32 @@ def _numeric_value(df: DataFrame, key: Key) -> Column:
     return v if key.ascending else -v
 
 
+def _chunk_text(df: DataFrame, order: list[Key], total: int, limit: int) -> "Chunked":
+    """Chunks for a text leading key, from boundaries read off a bounded sample.
+
+    The sample holds at most about 200,000 values; the boundaries are frozen
+    as a literal array and a row's chunk is the number of boundaries at or
+    below its key (above it, for a descending key).
+    """
+    lead = order[0]
+    n_chunks = min(int(math.ceil(total / limit)), 20_000)
+    frac = min(1.0, 200_000 / total)
+    sample = sorted(r[0] for r in df.select(lead.name).sample(fraction=frac, seed=17)
+                    .filter(F.col(lead.name).isNotNull()).collect())
+    if not lead.ascending:
+        sample = sample[::-1]
+    cuts = sorted({sample[(k * len(sample)) // n_chunks] for k in range(1, n_chunks)} if sample else set())
+    arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<string>")
+    key = F.col(lead.name)
+    if lead.ascending:
+        idx = F.size(F.filter(arr, lambda b: b <= key))
+    else:
+        idx = F.size(F.filter(arr, lambda b: b > key))
+    fill = F.lit(len(cuts) if lead.last() else 0)
+    out = df.withColumn("_chunk", F.when(key.isNull(), fill).otherwise(idx).cast("int"))
+    return Chunked(out, [], order, total, True)
+
+
 @dataclass
 class Chunked:
     """A table with a ``_chunk`` column, and how it was cut."""
@@ -112,17 +138,16 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
     spark = df.sparkSession
     limit = rows_per_chunk or chunk_rows(spark)
     lead = order[0]
+    total = df.count()
+    if total <= limit:
+        return Chunked(df, by, order, total, False)
+    if isinstance(df.schema[lead.name].dataType, T.StringType) and not by:
+        return _chunk_text(df, order, total, limit)
     lv = _numeric_value(df, lead)
+    stats = None
     if by:
         stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
                                     F.min(lv).alias("_lo"), F.max(lv).alias("_hi"))
-        total = stats.agg(F.sum("_n")).first()[0] or 0
-    else:
-        stats = None
-        total = df.count()
-    if total <= limit:
-        return Chunked(df, by, order, total, False)
-
     n_chunks = min(int(math.ceil(total / limit)), 200_000)
     fill = F.lit(1.0 if lead.last() else 0.0)
     if by:
