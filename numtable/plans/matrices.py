@@ -504,6 +504,7 @@ def patch_cells(spark: SparkSession, base: str, patch: DataFrame) -> DataFrame:
     passes through, so applying the same patch twice changes nothing.
     """
     cells = mx.dedupe_cells(load(spark, base, "mat_cells")).select(K, "i", "j", "x")
-    p = patch.dropDuplicates([K, "i", "j"]).select(K, "i", "j", F.col("x").alias("_new"))
+    p = patch.dropDuplicates([K, "i", "j"]).select(K, "i", "j", F.col("x").alias("_new"),
+                                                   F.lit(True).alias("_patched"))
     out = cells.join(p, [K, "i", "j"], "full")
-    return out.select(K, "i", "j", F.coalesce(F.col("_new"), F.col("x")).alias("x"))
+    return out.select(K, "i", "j", F.when(F.col("_patched"), F.col("_new")).otherwise(F.col("x")).alias("x"))
