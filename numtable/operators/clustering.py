@@ -1,9 +1,10 @@
 """Lloyd's k-means on one variable.
 
-Each round is one aggregate pass over the persisted values: every value is
-assigned to its nearest centre (ties to the lower cluster number) and the
-pass returns, per cluster, the mean and count and whether any value changed
-cluster since the previous round.  Only k small rows reach the driver per
+Each round is one global aggregate over the persisted values (partial sums
+on every task, no shuffle of rows): every value is assigned to its nearest
+centre (ties to the lower cluster number) and the pass returns, per
+cluster, the mean and count and whether any value changed cluster since
+the previous round.  Only k small rows reach the driver per
 round, and every round's plan starts from the same persisted input with the
 centres as literals, so the plan does not grow with the number of rounds.
 """
@@ -43,15 +44,15 @@ def kmeans_1d(df: DataFrame, col: str, init: Sequence[float], max_rounds: int =
         for _ in range(max_rounds):
             cl = nearest(F.col("x"), centres)
             moved = (cl != nearest(F.col("x"), previous)) if previous else F.lit(True)
-            rows = values.select(cl.alias("k"), "x", moved.alias("moved")).groupBy("k").agg(
-                F.avg("x").alias("m"), F.count(F.lit(1)).alias("n"),
-                F.max(F.col("moved").cast("int")).alias("moved")).collect()
-            changed = any(r["moved"] == 1 for r in rows)
-            new = list(centres)
-            sizes = [0] * len(centres)
-            for r in rows:
-                new[r["k"]] = float(r["m"])
-                sizes[r["k"]] = int(r["n"])
+            tagged = values.select(cl.alias("k"), "x", moved.alias("moved"))
+            exprs = [F.max(F.col("moved").cast("int")).alias("moved")]
+            for k in range(len(centres)):
+                exprs += [F.avg(F.when(F.col("k") == k, F.col("x"))).alias(f"m{k}"),
+                          F.count(F.when(F.col("k") == k, F.lit(1))).alias(f"n{k}")]
+            row = tagged.agg(*exprs).first()
+            changed = row["moved"] == 1
+            new = [float(row[f"m{k}"]) if row[f"n{k}"] else centres[k] for k in range(len(centres))]
+            sizes = [int(row[f"n{k}"]) for k in range(len(centres))]
             previous, centres = centres, new
             if not changed:
                 break

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import Callable, Sequence
+from typing import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -329,32 +330,37 @@ def ewm(df: DataFrame, by: Sequence[str], order: Sequence[str | Key], value: str
     order_names = [k.name for k in ch.order]
     part = ch.part()
     src = ch.df
-    base_fields = [f for f in src.schema.fields]
-    schema = T.StructType(base_fields + [
+    schema = T.StructType(list(src.schema.fields) + [
         T.StructField("_zero", T.DoubleType()), T.StructField("_init", T.DoubleType()),
         T.StructField("_j", T.LongType())])
-    asc = [k.ascending for k in ch.order]
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_names, ascending=asc, kind="mergesort")
-        x = pdf[value].to_numpy(dtype="float64", na_value=float("nan"))
-        n = len(x)
-        zero = [0.0] * n
-        init = [None] * n
-        js = [0] * n
-        z, y, j = 0.0, None, 0
-        for t in range(n):
-            v = x[t]
-            if v == v:
-                z = alpha * v + d * z
-                y = v if y is None else alpha * v + d * y
-                j += 1
-            zero[t], init[t], js[t] = z, y, j
-        pdf = pdf.assign(_zero=zero, _init=pd.Series(init, index=pdf.index, dtype="float64"),
-                         _j=js)
-        return pdf
-
-    loc = src.groupBy(*part).applyInPandas(local, schema)
+    # Rows of one (chunk, group) are contiguous and in order within a
+    # partition, so one Arrow pass per partition runs every recurrence.
+    clustered = (src.repartition(*[F.col(c) for c in part]) if part else src.repartition(1))
+    clustered = clustered.sortWithinPartitions(*[F.col(c) for c in part], *[k.sort_col() for k in ch.order])
+    names = src.columns
+
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prev, z, y, j = None, 0.0, None, 0
+        for b in batches:
+            keys = list(zip(*[b.column(names.index(c)).to_pylist() for c in part])) if part \
+                else [()] * b.num_rows
+            x = b.column(names.index(value)).to_numpy(zero_copy_only=False).astype("float64")
+            zero, init, js = [0.0] * b.num_rows, [None] * b.num_rows, [0] * b.num_rows
+            for t in range(b.num_rows):
+                if keys[t] != prev:
+                    prev, z, y, j = keys[t], 0.0, None, 0
+                v = x[t]
+                if v == v:
+                    z = alpha * v + d * z
+                    y = v if y is None else alpha * v + d * y
+                    j += 1
+                zero[t], init[t], js[t] = z, y, j
+            yield pa.RecordBatch.from_arrays(
+                list(b.columns) + [pa.array(zero, pa.float64()), pa.array(init, pa.float64()),
+                                   pa.array(js, pa.int64())],
+                names=names + ["_zero", "_init", "_j"])
+
+    loc = clustered.mapInArrow(local, schema)
     if not ch.chunked:
         return loc.withColumn(out, F.col("_init")).drop("_zero", "_init", "_j")
 
