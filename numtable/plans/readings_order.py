@@ -282,3 +282,30 @@ select series_id, pos, reading_id, obs_ts, a, b, c, d,
   case when pos >= 4 then avg(a) over (partition by series_id order by pos rows between 4 preceding and current row) end a_mean5
 from p
 """
+
+
+def trailing_mean(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """Per series in time order, the mean of a over the reading and the k - 1 before it.
+
+    NULL until the frame holds k readings, or when it holds a missing a.
+    This is the default moving mean; the frame reaches k - 1 rows back, so
+    large series are cut into buckets with copied edge rows.
+    """
+    r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"])
+    pos, total = _with_pos(r)
+
+    def trailing(w):
+        f = w.rowsBetween(-(k - 1), 0)
+        return {"mean": F.when((F.col("pos") >= k - 1) & (F.count("a").over(f) == k), F.avg("a").over(f))}
+
+    out = od.framed(pos, ["series_id"], "pos", k - 1, 0, trailing, total=total)
+    return out.select("reading_id", "series_id", "pos", "mean")
+
+
+TRAILING_MEAN_SQL = """
+with r as (select distinct reading_id, series_id, obs_ts, case when isnan(a) then null else a end a from readings),
+p as (select *, row_number() over (partition by series_id order by obs_ts, reading_id) - 1 pos from r)
+select reading_id, series_id, pos,
+  case when pos >= 6 and count(a) over f = 7 then avg(a) over f end mean
+from p window f as (partition by series_id order by pos rows between 6 preceding and current row)
+"""

@@ -179,3 +179,25 @@ with r as (select * from (select distinct * from mat_rows) where {VALID_SQL})
 select matrix_id, (a - 1)::integer j, (b - 1)::integer k, coalesce(covar_samp(v[a], v[b]), 0) cov
 from r, unnest(range(1, 9)) t(a), unnest(range(1, 9)) u(b) group by matrix_id, a, b
 """
+
+
+def tall_gram(spark: SparkSession, base: str) -> DataFrame:
+    """X'X per tall matrix over its valid rows, in one pass: sum over rows of v[j] v[k].
+
+    The 36 distinct products are grouped sums combined on every task before
+    the shuffle; the symmetric 8-by-8 result is mirrored from them.
+    """
+    rows = _rows(spark, base).filter(mx.valid_row(F.col("v"), WIDTH))
+    v = F.col("v")
+    sums = rows.groupBy(K).agg(*[F.sum(v[j] * v[k]).alias(f"g_{j}_{k}")
+                                 for j in range(WIDTH) for k in range(j, WIDTH)])
+    cells = [F.struct(F.lit(j).alias("j"), F.lit(k).alias("k"), F.col(f"g_{min(j, k)}_{max(j, k)}").alias("x"))
+             for j in range(WIDTH) for k in range(WIDTH)]
+    return sums.select(K, F.inline(F.array(*cells)))
+
+
+TALL_GRAM_SQL = f"""
+with r as (select * from (select distinct * from mat_rows) where {VALID_SQL})
+select matrix_id, (a - 1)::integer j, (b - 1)::integer k, sum(v[a] * v[b]) x
+from r, unnest(range(1, 9)) t(a), unnest(range(1, 9)) u(b) group by matrix_id, a, b
+"""
