@@ -81,10 +81,13 @@ def inverse_cells(solved: DataFrame, key: str = KEY, extra: Sequence[str] = ())
 
 def read_dense(cells: DataFrame, size: int | None = None) -> np.ndarray:
     """A small fixed matrix (cells i, j, x) read to the driver as a NumPy array."""
-    rows = cells.select("i", "j", "x").collect()
+    limit = 65_536
+    rows = cells.select("i", "j", "x").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError("fixed matrices are limited to 256 x 256 cells")
     if size is None:
         size = max([max(r["i"], r["j"]) for r in rows] or [-1]) + 1
-    if size * size > 65_536:
+    if size * size > limit:
         raise ValueError("fixed matrices are limited to 256 x 256")
     m = np.zeros((size, size))
     for r in rows:

@@ -152,7 +152,9 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
     n_chunks = min(int(math.ceil(total / limit)), 200_000)
     fill = F.lit(1.0 if lead.last() else 0.0)
     if by:
-        ranked = stats.withColumn("_g", F.row_number().over(Window.orderBy(*by)).cast("double"))
+        # one row per group, ranked with the same chunked numbering (no single-task window)
+        ranked = positions(stats, by, pos="_g", rows_per_chunk=limit).withColumn(
+            "_g", F.col("_g").cast("double"))
         keyed = df.join(ranked.select(*by, "_g", "_lo", "_hi"), by)
         span = F.col("_hi") - F.col("_lo")
         u = F.when(span > 0, (lv - F.col("_lo")) / span).otherwise(F.lit(0.0))

@@ -195,8 +195,8 @@ def z_score_against_baseline(spark: SparkSession, base: str) -> DataFrame:
     """Readings from February on, scored against their series' January readings."""
     from numtable.plans.readings_order import _readings
 
-    r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"]).filter(
-        F.col("a").isNotNull())
+    r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"],
+                  where=F.col("a").isNotNull() & ~F.isnan("a"))
     cut = F.lit("2026-02-01 00:00:00").cast("timestamp")
     baseline = r.filter(F.col("obs_ts") < cut)
     later = r.filter(F.col("obs_ts") >= cut)

@@ -39,10 +39,9 @@ select reading_id, series_id, obs_ts, a level,
 
 def masked_filter(spark: SparkSession, base: str) -> DataFrame:
     """Readings with a > 60 and b <= a; comparisons with NULL or NaN are false."""
-    r = _r(spark, base, ["reading_id", "a", "b"])
     a, b = nan_to_null("a"), nan_to_null("b")
     keep = F.coalesce((a > 60) & (b <= a), F.lit(False))
-    return r.filter(keep).select("reading_id", "a", "b")
+    return distinct(spark, base, READINGS, ["reading_id", "a", "b"], where=keep).select("reading_id", "a", "b")
 
 
 MASKED_FILTER_SQL = f"""

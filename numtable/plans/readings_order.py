@@ -18,8 +18,8 @@ from numtable.plans.common import distinct
 TIME_ORDER = ["obs_ts", "reading_id"]
 
 
-def _readings(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
-    df = distinct(spark, base, "readings", cols)
+def _readings(spark: SparkSession, base: str, cols: list[str], where=None) -> DataFrame:
+    df = distinct(spark, base, "readings", cols, where)
     return df.select(*[nan_to_null(c).alias(c) if c in ("a", "b", "c", "d") else F.col(c)
                        for c in cols])
 
@@ -35,8 +35,8 @@ def readings_outlier_trend(spark: SparkSession, base: str) -> DataFrame:
     Adds a 7-reading trailing mean and the running sum of a in time order,
     and the z-score of a against its series' mean and sample deviation.
     """
-    r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"]).filter(
-        F.col("a").isNotNull())
+    r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"],
+                  where=F.col("a").isNotNull() & ~F.isnan("a"))
     pos, total = _with_pos(r)
     moving = od.framed(pos, ["series_id"], "pos", 6, 0, lambda w: {
         "a_mean7": F.when(F.col("pos") >= 6, F.avg("a").over(w.rowsBetween(-6, 0)))},
