@@ -43,6 +43,9 @@ def classification_report(df: DataFrame, actual: str, predicted: str,
     micro row all three equal the accuracy.  Every row repeats the group's
     accuracy.
     """
+    if not by:
+        whole = classification_report(df.withColumn("_all", F.lit(0)), actual, predicted, ["_all"])
+        return whole.drop("_all")
     by = list(by)
     cm = confusion(df, actual, predicted, by)
     hits = F.when(F.col("actual") == F.col("predicted"), F.col("cnt")).otherwise(F.lit(0))

@@ -72,8 +72,11 @@ def _numeric_value(df: DataFrame, key: Key) -> Column:
     """A double that is monotone (non-decreasing) in the key's sort order."""
     dtype = df.schema[key.name].dataType
     c = F.col(key.name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        v = F.unix_micros(c.cast("timestamp")).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        v = F.unix_micros(c).cast("double")
+    elif isinstance(dtype, T.TimestampNTZType):
+        # wall-clock microseconds, without passing through the session time zone
+        v = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), c).cast("double")
     elif isinstance(dtype, T.DateType):
         v = F.unix_date(c).cast("double")
     elif isinstance(dtype, T.NumericType):

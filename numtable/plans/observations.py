@@ -13,6 +13,9 @@ from numtable.session import run_dir
 FEATURES = ["f1", "f2", "f3", "f4"]
 OBS = "(select distinct * from observations)"
 
+# 2026-02-01 00:00:00 UTC in seconds since the epoch: readings before it form the baseline.
+BASELINE_END_EPOCH = 1_769_904_000
+
 
 def _obs(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
     return distinct(spark, base, "observations", cols)
@@ -197,7 +200,7 @@ def z_score_against_baseline(spark: SparkSession, base: str) -> DataFrame:
 
     r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"],
                   where=F.col("a").isNotNull() & ~F.isnan("a"))
-    cut = F.lit("2026-02-01 00:00:00").cast("timestamp")
+    cut = F.timestamp_seconds(F.lit(BASELINE_END_EPOCH))  # an instant, whatever the session time zone
     baseline = r.filter(F.col("obs_ts") < cut)
     later = r.filter(F.col("obs_ts") >= cut)
     return ft.z_score(later, baseline, "a", by=["series_id"]).select("reading_id", "series_id", "z")
