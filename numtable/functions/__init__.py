@@ -2,6 +2,7 @@
 
 from numtable.functions.numeric import (
     clip,
+    compare,
     finite_or_null,
     is_missing,
     nan_to_null,
@@ -16,6 +17,6 @@ from numtable.functions.numeric import (
     truncate_to,
 )
 
-__all__ = ["clip", "finite_or_null", "is_missing", "nan_to_null", "parse_decimal_text",
+__all__ = ["clip", "compare", "finite_or_null", "is_missing", "nan_to_null", "parse_decimal_text",
            "round_half_away", "safe_div", "safe_exp", "safe_ln", "safe_log1p", "safe_sqrt",
            "sigmoid", "truncate_to"]

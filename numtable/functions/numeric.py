@@ -134,3 +134,24 @@ def parse_decimal_text(col: ColumnOrName) -> Column:
     c = _c(col)
     num = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
     return finite_or_null(num)
+
+
+_COMPARE = {
+    "<": lambda a, b: a < b, "<=": lambda a, b: a <= b, ">": lambda a, b: a > b,
+    ">=": lambda a, b: a >= b, "==": lambda a, b: a == b, "!=": lambda a, b: a != b,
+}
+
+
+def compare(left: ColumnOrName | float, op: str, right: ColumnOrName | float) -> Column:
+    """Element-wise comparison mask that is never NULL.
+
+    A missing (NULL or NaN) operand makes every comparison false except
+    ``!=``, which is then true.  Spark alone would give NULL, or treat NaN
+    as equal to itself and larger than every number.
+    """
+    if op not in _COMPARE:
+        raise ValueError(f"unknown comparison {op!r}")
+    a = nan_to_null(left) if not isinstance(left, (int, float)) else F.lit(float(left))
+    b = nan_to_null(right) if not isinstance(right, (int, float)) else F.lit(float(right))
+    missing = a.isNull() | b.isNull()
+    return F.when(missing, F.lit(op == "!=")).otherwise(_COMPARE[op](a, b))

@@ -122,3 +122,34 @@ def concat_by_position(tables: Sequence[DataFrame], source: str = "source") -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def create_table(spark, rows: int = 0, cols: int = 0, names: Sequence[str] | None = None,
+                 data: Sequence[Sequence[float | None]] | None = None) -> DataFrame:
+    """A new double table: empty, ``rows`` by ``cols`` of NULLs named column_0.., or literal rows.
+
+    Sized tables are generated by ``spark.range`` on the executors, so a
+    large empty table never passes through the driver; literal rows are for
+    small inputs only.  Every table carries a dense ``pos`` column.
+    """
+    if data is not None:
+        width = len(names) if names else (len(data[0]) if data else cols)
+        names = list(names or [f"column_{k}" for k in range(width)])
+        schema = "pos long, " + ", ".join(f"`{n}` double" for n in names)
+        return spark.createDataFrame([(i, *[None if v is None else float(v) for v in r])
+                                      for i, r in enumerate(data)], schema)
+    names = list(names or [f"column_{k}" for k in range(cols)])
+    return spark.range(rows).select(F.col("id").alias("pos"),
+                                    *[F.lit(None).cast("double").alias(n) for n in names])
+
+
+def fill_constant(df: DataFrame, cols: Sequence[str], value: float) -> DataFrame:
+    """Overwrite every value of ``cols`` with a constant (array columns keep their length)."""
+    _require(df, cols)
+    out = {}
+    for c in cols:
+        if isinstance(df.schema[c].dataType, T.ArrayType):
+            out[c] = F.transform(F.col(c), lambda _: F.lit(float(value)))
+        else:
+            out[c] = F.lit(float(value))
+    return df.withColumns(out)

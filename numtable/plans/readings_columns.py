@@ -7,7 +7,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numtable.functions import (clip, nan_to_null, safe_div, safe_exp, safe_ln, safe_log1p,
+from numtable.functions import (clip, compare, nan_to_null, safe_div, safe_exp, safe_ln, safe_log1p,
                                 safe_sqrt, truncate_to)
 from numtable.functions import round_half_away as round_scaled
 from numtable.operators import table
@@ -39,8 +39,7 @@ select reading_id, series_id, obs_ts, a level,
 
 def masked_filter(spark: SparkSession, base: str) -> DataFrame:
     """Readings with a > 60 and b <= a; comparisons with NULL or NaN are false."""
-    a, b = nan_to_null("a"), nan_to_null("b")
-    keep = F.coalesce((a > 60) & (b <= a), F.lit(False))
+    keep = compare("a", ">", 60.0) & compare("b", "<=", "a")
     return distinct(spark, base, READINGS, ["reading_id", "a", "b"], where=keep).select("reading_id", "a", "b")
 
 

@@ -191,3 +191,23 @@ def test_triangular_factor_with_zero_diagonal_fails():
 
     with pytest.raises(ZeroDivisionError):
         linalg.forward_substitution_inverse(np.array([[1.0, 0.0], [2.0, 0.0]]))
+
+
+def test_comparison_masks_treat_missing_as_false(spark):
+    from numtable.functions import compare
+
+    df = spark.createDataFrame([(1.0, 2.0), (float("nan"), 1.0), (None, 1.0), (3.0, 3.0)], "a double, b double")
+    got = df.select(compare("a", "<", "b").alias("lt"), compare("a", "!=", "b").alias("ne"),
+                    compare("a", ">=", 3).alias("ge")).collect()
+    assert [(r.lt, r.ne, r.ge) for r in got] == [(True, True, False), (False, True, False),
+                                                 (False, True, False), (False, False, True)]
+
+
+def test_created_tables(spark):
+    from numtable.operators import table
+
+    sized = table.create_table(spark, rows=3, cols=2)
+    assert sized.columns == ["pos", "column_0", "column_1"] and sized.count() == 3
+    lit = table.create_table(spark, names=["A"], data=[[1], [None]])
+    assert [r.A for r in lit.orderBy("pos").collect()] == [1.0, None]
+    assert [r.A for r in table.fill_constant(lit, ["A"], 2.0).collect()] == [2.0, 2.0]
