@@ -199,7 +199,7 @@ def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFra
             w = Window.partitionBy(*by).orderBy(*[k.sort_col() for k in ch.order])
         else:
             w = Window.orderBy(*[F.col(b).asc() for b in by], *[k.sort_col() for k in ch.order])
-        return df.withColumn(pos, F.row_number().over(w) - 1)
+        return df.withColumn(pos, (F.row_number().over(w) - 1).cast("bigint"))
     local = df.withColumn("_rn", F.row_number().over(ch.window()))
     counts = df.groupBy("_chunk", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)

@@ -65,8 +65,8 @@ st as (select matrix_id, sum(c) n_cells, sum(c - 1) n_rep,
          count(*) filter (where i >= 0 and i < n_rows and j >= 0 and j < n_cols) ins,
          count(*) filter (where not (i >= 0 and i < n_rows and j >= 0 and j < n_cols)) outs
        from pc join mat_catalog using (matrix_id) group by matrix_id)
-select m.matrix_id, coalesce(n_cells, 0) n_cells, n_rows::bigint * n_cols - coalesce(ins, 0) n_missing,
-  coalesce(n_rep, 0) n_repeated, coalesce(outs, 0) n_outside,
+select m.matrix_id, coalesce(n_cells, 0)::bigint n_cells, n_rows::bigint * n_cols - coalesce(ins, 0) n_missing,
+  coalesce(n_rep, 0)::bigint n_repeated, coalesce(outs, 0) n_outside,
   n_rows::bigint * n_cols - coalesce(ins, 0) = 0 and coalesce(outs, 0) = 0 complete
 from mat_catalog m left join st using (matrix_id)
 """
@@ -482,10 +482,10 @@ def identity_and_constant_matrices(spark: SparkSession, base: str) -> DataFrame:
 
 
 IDENTITY_AND_CONSTANT_MATRICES_SQL = """
-select matrix_id, 'identity' kind, r.i, c.j, case when r.i = c.j then 1.0 else 0.0 end x
+select matrix_id, 'identity' kind, r.i, c.j, (case when r.i = c.j then 1.0 else 0.0 end)::double x
 from mat_catalog, unnest(range(n_rows)) r(i), unnest(range(n_rows)) c(j)
 union all
-select matrix_id, k.kind, r.i, c.j, k.v from mat_catalog,
+select matrix_id, k.kind, r.i, c.j, k.v::double from mat_catalog,
   (values ('zeros', 0.0), ('ones', 1.0), ('constant', 2.5)) k(kind, v),
   unnest(range(n_rows)) r(i), unnest(range(n_cols)) c(j)
 """

@@ -69,7 +69,7 @@ def fill_missing_values(spark: SparkSession, base: str) -> DataFrame:
 
 FILL_MISSING_VALUES_SQL = f"""
 select reading_id, {", ".join(f"case when {c} is null or isnan({c}) then 0.0 else {c} end {c}" for c in "abcd")},
-  1.0 weight from {DEDUP_SQL}
+  1.0::double weight from {DEDUP_SQL}
 """
 
 
