@@ -508,3 +508,23 @@ def patch_cells(spark: SparkSession, base: str, patch: DataFrame) -> DataFrame:
                                                    F.lit(True).alias("_patched"))
     out = cells.join(p, [K, "i", "j"], "full")
     return out.select(K, "i", "j", F.when(F.col("_patched"), F.col("_new")).otherwise(F.col("x")).alias("x"))
+
+
+def transposed_matmul_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """A' B for every complete matrix and complete partner with the same number of rows.
+
+    C(i, j) = sum over k of A(k, i) B(k, j): a join on the shared row index
+    and a grouped sum, without forming the transpose.
+    """
+    cc, pairs = _pairs(spark, base)
+    same_rows = F.col("n_rows") == F.col("p_rows")
+    b = _partner_cells(cc, pairs, same_rows).select(K, "i", "j", "x")
+    a = cc.join(pairs.filter(same_rows).select(K), K, "left_semi").select(K, "i", "j", "x")
+    return mx.matmul(mx.transpose(a), b)
+
+
+TRANSPOSED_MATMUL_PAIRS_SQL = PAIRS_SQL + """
+select pr.matrix_id, a.j i, b.j j, sum(a.x * b.x) x
+from pr join cc a on a.matrix_id = pr.matrix_id join cc b on b.matrix_id = pr.partner_id and b.i = a.i
+where pr.n_rows = pr.p_rows group by pr.matrix_id, a.j, b.j
+"""

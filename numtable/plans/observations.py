@@ -214,3 +214,17 @@ select reading_id, series_id,
   case when bn is null then null when coalesce(sd, 0) > 0 then (a - mu) / sd else 0 end z
 from r left join b using (series_id) where obs_ts >= timestamptz '2026-02-01 00:00:00+00'
 """
+
+
+def describe_brief(spark: SparkSession, base: str) -> DataFrame:
+    """One labelled row of mean, sample deviation, min and max per observation variable."""
+    names = [*FEATURES, "target"]
+    o = _obs(spark, base, ["obs_id", *names])
+    o = o.select("obs_id", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in names])
+    return stats.describe(o, names, quartiles=False).select("column", "mean", "std", "min", "max")
+
+
+DESCRIBE_BRIEF_SQL = " union all ".join(
+    f"""select '{c}' "column", avg(v) mean, coalesce(stddev_samp(v), 0) std, min(v) "min", max(v) "max"
+    from (select case when isnan({c}) then null else {c} end v from {OBS})"""
+    for c in [*FEATURES, "target"])
