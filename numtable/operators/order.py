@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from numtable.session import shared_dir
+
 DEFAULT_CHUNK_ROWS = 2_000_000
 CHUNK_CONF = "spark.numtable.chunkRows"
 
@@ -145,6 +147,12 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
     total = df.count()
     if total <= limit:
         return Chunked(df, by, order, total, False)
+    # A large input is read several times below (group statistics, chunk
+    # boundaries, the data itself): write it once to the shared checkpoint
+    # folder so those passes do not recompute its upstream shuffles, and so
+    # a lost executor costs a re-read rather than a recomputation.
+    shared_dir(spark)
+    df = df.checkpoint(eager=True)
     if isinstance(df.schema[lead.name].dataType, T.StringType) and not by:
         return _chunk_text(df, order, total, limit)
     lv = _numeric_value(df, lead)
