@@ -210,22 +210,21 @@ def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFra
         return df.withColumn(pos, (F.row_number().over(w) - 1).cast("bigint"))
     local = df.withColumn("_rn", F.row_number().over(ch.window()))
     counts = df.groupBy("_chunk", *by).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
     if scope == "group" and by:
         w = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
     else:
-        w = Window.orderBy(*[F.col(b).asc() for b in by], "_chunk").rowsBetween(
-            Window.unboundedPreceding, -1)
-    del before
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+        # one row per (chunk, group): its global offset is a running sum in
+        # (group, chunk) order, itself chunked when there are many groups
+        cnt = counts.select(F.col("_chunk").alias("_src_chunk"), *by, "_cnt")
+        incl = running(cnt, [], [*by, "_src_chunk"], {"_incl": ("sum", "_cnt")})
+        offsets = incl.select(F.col("_src_chunk").alias("_chunk"), *by,
+                              (F.col("_incl") - F.col("_cnt")).alias("_off"))
     out = local.join(offsets.select("_chunk", *by, "_off"), ["_chunk", *by])
     return out.withColumn(pos, (F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop(
         "_rn", "_off", "_chunk")
 
 
-_COMBINE = {"sum": "sum", "max": "max", "min": "min", "count": "sum"}
-
-
 def running(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
             aggs: dict[str, tuple[str, str]], rows_per_chunk: int | None = None) -> DataFrame:
     """Running aggregates from the start of each group through the current row.

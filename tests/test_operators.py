@@ -211,3 +211,12 @@ def test_created_tables(spark):
     lit = table.create_table(spark, names=["A"], data=[[1], [None]])
     assert [r.A for r in lit.orderBy("pos").collect()] == [1.0, None]
     assert [r.A for r in table.fill_constant(lit, ["A"], 2.0).collect()] == [2.0, 2.0]
+
+
+def test_global_positions_across_many_groups_and_chunks(spark):
+    # made-up keys: 3,000 groups of uneven size, so the per-chunk offsets are chunked too
+    df = spark.range(20000).select((F.col("id") % 3000).alias("g"), F.col("id").alias("k"))
+    got = od.positions(df, ["k"], by=["g"], pos="p", scope="global", rows_per_chunk=50)
+    assert [r.p for r in got.orderBy("g", "k").select("p").collect()] == list(range(20000))
+    within = od.positions(df, ["k"], by=["g"], pos="p", rows_per_chunk=50).filter("g = 7")
+    assert [r.p for r in within.orderBy("k").collect()] == list(range(within.count()))
