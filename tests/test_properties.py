@@ -76,7 +76,9 @@ def test_poisson_weights_have_mean_and_variance_one(spark):
     assert abs(u.mean() - 1) < 0.01 and abs(u.var() - 1) < 0.02
 
 
-def test_train_test_split(spark, mid_dir):
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_train_test_split(spark, request, which):
+    mid_dir = request.getfixturevalue(which)
     got = resampling.train_test_split(spark, mid_dir).toPandas()
     n = _distinct_targets(mid_dir).obs_id.nunique()
     assert len(got) == n and got.obs_id.is_unique
@@ -118,7 +120,9 @@ def _singular(a):
     return s.max() == 0 or s.min() <= 1e-10 * s.max()
 
 
-def test_grouped_inverse_and_determinant(spark, mid_dir):
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_grouped_inverse_and_determinant(spark, request, which):
+    mid_dir = request.getfixturevalue(which)
     cells, cat = _cells(mid_dir)
     full = _complete(cells, cat)
     inv = matrices.grouped_inverse(spark, mid_dir).toPandas()
@@ -143,7 +147,9 @@ def test_grouped_inverse_and_determinant(spark, mid_dir):
         assert status[mid] == "incomplete"
 
 
-def test_matrix_product_inverse(spark, mid_dir):
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_matrix_product_inverse(spark, request, which):
+    mid_dir = request.getfixturevalue(which)
     cells, cat = _cells(mid_dir)
     full = _complete(cells, cat)
     got = matrices.matrix_product_inverse(spark, mid_dir).toPandas()
@@ -172,7 +178,9 @@ def _site_features(base, cols):
     return o.dropna(subset=cols)
 
 
-def test_site_precision_matrices(spark, mid_dir):
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_site_precision_matrices(spark, request, which):
+    mid_dir = request.getfixturevalue(which)
     cols = ["f1", "f2", "f3"]
     o = _site_features(mid_dir, cols)
     got = site_covariance.site_precision_matrices(spark, mid_dir).toPandas()
@@ -187,7 +195,9 @@ def test_site_precision_matrices(spark, mid_dir):
             assert np.allclose(q, np.linalg.inv(c), rtol=1e-6)
 
 
-def test_site_generalized_variance(spark, mid_dir):
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_site_generalized_variance(spark, request, which):
+    mid_dir = request.getfixturevalue(which)
     cols = ["f1", "f2", "f3", "f4"]
     o = _site_features(mid_dir, cols)
     got = site_covariance.site_generalized_variance(spark, mid_dir).toPandas().set_index("site")
@@ -225,7 +235,9 @@ def test_fit_diverges_loudly(spark):
     assert abs(m.weights[0] - 0.6) < 0.05 and abs(m.weights[1] - 1.2) < 0.05
 
 
-def test_approx_quantiles_rank_error(spark, mid_dir):
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_approx_quantiles_rank_error(spark, request, which):
+    mid_dir = request.getfixturevalue(which)
     r = pd.read_parquet(os.path.join(mid_dir, "readings.parquet")).drop_duplicates("reading_id")
     r = r[r.a.notna()]
     got = readings_stats.approx_series_quantiles(spark, mid_dir).toPandas().set_index("series_id")
