@@ -273,16 +273,6 @@ def clean_and_smooth(readings: DataFrame) -> DataFrame:
     return out.select("series_id", "pos", "reading_id", "obs_ts", "a", "b", "c", "d", "a_mean5")
 
 
-READINGS_CLEAN_SMOOTH_EXPORT_SQL = """
-with r as (select distinct reading_id, series_id, obs_ts, a, b, c, d from readings
-           where a is not null and b is not null and c is not null and d is not null
-             and not isnan(a) and not isnan(b) and not isnan(c) and not isnan(d)),
-p as (select *, row_number() over (partition by series_id order by obs_ts, reading_id) - 1 pos from r)
-select series_id, pos, reading_id, obs_ts, a, b, c, d,
-  case when pos >= 4 then avg(a) over (partition by series_id order by pos rows between 4 preceding and current row) end a_mean5
-from p
-"""
-
 
 def trailing_mean(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
     """Per series in time order, the mean of a over the reading and the k - 1 before it.
