@@ -220,3 +220,14 @@ def test_global_positions_across_many_groups_and_chunks(spark):
     assert [r.p for r in got.orderBy("g", "k").select("p").collect()] == list(range(20000))
     within = od.positions(df, ["k"], by=["g"], pos="p", rows_per_chunk=50).filter("g = 7")
     assert [r.p for r in within.orderBy("k").collect()] == list(range(within.count()))
+
+
+def test_describe_quartiles_agree_on_both_paths(spark):
+    rows = [(float(v), float(v % 7) if v % 5 else None) for v in range(1, 41)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    small = {r.column: r for r in stats.describe(df, ["a", "b"]).collect()}
+    chunked = {r.column: r for r in stats.describe(df, ["a", "b"], rows_per_chunk=7).collect()}
+    for c in ("a", "b"):
+        for f in ("count", "mean", "std", "min", "q25", "median", "q75", "max"):
+            assert math.isclose(small[c][f], chunked[c][f], rel_tol=1e-12), (c, f)
+    assert small["a"].median == 20.5 and small["a"].q25 == 10.75
