@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from numtable.operators.order import Key, positions
 
 TWO_53 = float(2 ** 53)
+BROADCAST_ROWS = 1_000_000  # a side with at most this many rows (known in advance) is broadcast
 
 
 def uniform(seed: int, *ids: str | Column) -> Column:
@@ -59,6 +60,10 @@ def sample_with_replacement(df: DataFrame, n: int, seed: int, order: Sequence[st
     spark = df.sparkSession
     draws = spark.range(n).select(F.col("id").alias(draw), F.floor(
         uniform(seed, F.col("id")) * F.lit(total)).cast("bigint").alias("_pos"))
+    # the draw table has exactly n rows: broadcast it while n is small, so the
+    # numbered rows are scanned in place instead of shuffled to meet it
+    if n <= BROADCAST_ROWS:
+        draws = F.broadcast(draws)
     return draws.join(numbered, "_pos").drop("_pos")
 
 

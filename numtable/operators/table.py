@@ -91,11 +91,18 @@ def align_by_position(left: DataFrame, right: DataFrame, pos: str = "pos",
     return out.drop("_l", "_r")
 
 
+BROADCAST_ROWS = 1_000_000  # request tables up to this many rows are broadcast
+
+
 def take_rows(df: DataFrame, requests: DataFrame, pos: str = "pos") -> DataFrame:
     """Gather rows at requested positions; ``requests`` holds (out_pos, pos).
 
-    Repeats are allowed; positions that do not exist give no row.
+    Repeats are allowed; positions that do not exist give no row.  A request
+    table of at most ``BROADCAST_ROWS`` rows (counted first) is broadcast so
+    the data is scanned in place; a larger one is joined by shuffle.
     """
+    if requests.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        requests = F.broadcast(requests)
     return requests.join(df, pos)
 
 
