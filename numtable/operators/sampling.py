@@ -10,7 +10,11 @@ partition.  Exact-size draws work on dense positions and are joins, not
 from __future__ import annotations
 
 import math
-from typing import Sequence
+from typing import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,13 +71,22 @@ def sample_with_replacement(df: DataFrame, n: int, seed: int, order: Sequence[st
     return draws.join(numbered, "_pos").drop("_pos")
 
 
+RANGE_ROWS = 1_000_000  # rows per position range in the exact bootstrap
+
+
 def bootstrap_means(df: DataFrame, col: str, replicates: int, seed: int,
-                    order: Sequence[str | Key]) -> DataFrame:
+                    order: Sequence[str | Key], rows_per_range: int = RANGE_ROWS) -> DataFrame:
     """Means of ``replicates`` full-size resamples with replacement of ``col``.
 
-    Every replicate makes N draws of a position; the draws join the numbered
-    values on the position and are averaged per replicate.  The join is on a
-    uniformly spread key, so no task receives more than its share.
+    A resample's mean depends only on how often each row is drawn, and those
+    counts follow a multinomial law, which splits exactly over ranges of
+    positions: each replicate's n draws are first divided among the ranges
+    (one multinomial per replicate, a table of replicates x ranges rows),
+    then each range divides its share among its rows.  Values are grouped
+    by range (at most ``rows_per_range`` rows per group) and meet their
+    replicate counts in a cogroup; no table of replicates x n draws is ever
+    built or shuffled.  Random streams are seeded by (seed, replicate,
+    range), so results do not depend on partitioning.
     """
     values = with_positions(df, order, "_pos").select("_pos", col)
     total = df.count()
@@ -81,11 +94,39 @@ def bootstrap_means(df: DataFrame, col: str, replicates: int, seed: int,
     if total == 0:
         return spark.range(replicates).select(F.col("id").alias("replicate"),
                                               F.lit(None).cast("double").alias("mean"))
-    draws = spark.range(replicates * total).select(
-        (F.col("id") / F.lit(total)).cast("bigint").alias("replicate"),
-        F.floor(uniform(seed, F.col("id")) * F.lit(total)).cast("bigint").alias("_pos"))
-    return draws.join(values, "_pos").groupBy("replicate").agg(
-        F.avg(col).alias("mean"))
+    n_ranges = (total + rows_per_range - 1) // rows_per_range
+
+    def split_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.full(n_ranges, rows_per_range, dtype=float)
+        sizes[-1] = total - rows_per_range * (n_ranges - 1)
+        for b in batches:
+            reps, rngs, cnts = [], [], []
+            for rep in b.column(0).to_pylist():
+                c = np.random.default_rng([seed, rep]).multinomial(total, sizes / total)
+                nz = np.nonzero(c)[0]
+                reps.append(np.full(len(nz), rep, dtype=np.int64))
+                rngs.append(nz.astype(np.int64))
+                cnts.append(c[nz].astype(np.int64))
+            cat = (lambda xs: np.concatenate(xs) if xs else np.zeros(0, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(cat(reps)), pa.array(cat(rngs)), pa.array(cat(cnts))],
+                                             names=["replicate", "_range", "_draws"])
+
+    counts = spark.range(replicates).mapInArrow(split_draws, "replicate long, _range long, _draws long")
+
+    def within_range(vals: pd.DataFrame, draws: pd.DataFrame) -> pd.DataFrame:
+        if vals.empty or draws.empty:
+            return pd.DataFrame({"replicate": pd.Series([], dtype="int64"), "_sum": pd.Series([], dtype="float64")})
+        x = vals.sort_values("_pos")[col].to_numpy(dtype=float)
+        rng_id = int(vals["_range"].iloc[0])
+        even = np.full(len(x), 1.0 / len(x))
+        out = [(int(r), float(np.random.default_rng([seed, int(r), rng_id, 1]).multinomial(int(k), even) @ x))
+               for r, k in zip(draws["replicate"], draws["_draws"])]
+        return pd.DataFrame(out, columns=["replicate", "_sum"])
+
+    ranged = values.withColumn("_range", (F.col("_pos") / F.lit(rows_per_range)).cast("bigint"))
+    sums = ranged.groupBy("_range").cogroup(counts.groupBy("_range")).applyInPandas(
+        within_range, "replicate long, _sum double")
+    return sums.groupBy("replicate").agg((F.sum("_sum") / F.lit(float(total))).alias("mean"))
 
 
 def poisson_bootstrap_means(df: DataFrame, col: str, key: str, replicates: int, seed: int,

@@ -231,3 +231,17 @@ def test_describe_quartiles_agree_on_both_paths(spark):
         for f in ("count", "mean", "std", "min", "q25", "median", "q75", "max"):
             assert math.isclose(small[c][f], chunked[c][f], rel_tol=1e-12), (c, f)
     assert small["a"].median == 20.5 and small["a"].q25 == 10.75
+
+
+def test_exact_bootstrap_over_many_ranges(spark):
+    # made-up values 0..999; ranges of 64 rows force the two-level split
+    df = spark.range(1000).select(F.col("id").alias("k"), F.col("id").cast("double").alias("v"))
+    a = {r.replicate: r.mean for r in sampling.bootstrap_means(df, "v", 300, 5, ["k"], rows_per_range=64).collect()}
+    b = {r.replicate: r.mean for r in sampling.bootstrap_means(df.repartition(7), "v", 300, 5, ["k"],
+                                                               rows_per_range=64).collect()}
+    assert sorted(a) == list(range(300)) and a == b
+    means = list(a.values())
+    se = math.sqrt(sum((x - 499.5) ** 2 for x in range(1000)) / 999 / 1000)
+    avg = sum(means) / len(means)
+    sd = math.sqrt(sum((m - avg) ** 2 for m in means) / (len(means) - 1))
+    assert abs(avg - 499.5) < 4 * se / math.sqrt(300) and abs(sd - se) < 0.2 * se
