@@ -132,19 +132,21 @@ class Chunked:
 
 
 def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
-          rows_per_chunk: int | None = None) -> Chunked:
+          rows_per_chunk: int | None = None, total: int | None = None) -> Chunked:
     """Cut ``df`` into chunks contiguous in (by, order) order.
 
     Every (chunk, group) pair is a contiguous run of a group's rows; one
     group may span many consecutive chunks.  Only the row count and the
-    chunk boundaries reach the driver.
+    chunk boundaries reach the driver.  A caller that knows the row count
+    passes it as ``total`` to save the counting pass.
     """
     by = list(by)
     order = keys(*order)
     spark = df.sparkSession
     limit = rows_per_chunk or chunk_rows(spark)
     lead = order[0]
-    total = df.count()
+    if total is None:
+        total = df.count()
     if total <= limit:
         return Chunked(df, by, order, total, False)
     # A large input is read several times below (group statistics, chunk
@@ -226,14 +228,15 @@ def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFra
 
 
 def running(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
-            aggs: dict[str, tuple[str, str]], rows_per_chunk: int | None = None) -> DataFrame:
+            aggs: dict[str, tuple[str, str]], rows_per_chunk: int | None = None,
+            total: int | None = None) -> DataFrame:
     """Running aggregates from the start of each group through the current row.
 
     ``aggs`` maps an output name to (function, column) with function in
     sum, max, min, count.  NULL inputs are skipped; the result is NULL until
     the first non-NULL value (count starts at 0).
     """
-    ch = chunk(df, by, order, rows_per_chunk)
+    ch = chunk(df, by, order, rows_per_chunk, total)
     frame = ch.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def agg(fn: str, c: str) -> Column:

@@ -40,7 +40,7 @@ def readings_outlier_trend(spark: SparkSession, base: str) -> DataFrame:
     moving = od.framed(pos, ["series_id"], "pos", 6, 0, lambda w: {
         "a_mean7": F.when(F.col("pos") >= 6, F.avg("a").over(w.rowsBetween(-6, 0)))},
         total=total)
-    run = od.running(moving, ["series_id"], TIME_ORDER, {"a_cumsum": ("sum", "a")})
+    run = od.running(moving, ["series_id"], TIME_ORDER, {"a_cumsum": ("sum", "a")}, total=total)
     level = r.groupBy("series_id").agg(F.avg("a").alias("_mu"), F.stddev_samp("a").alias("_sd"))
     scored = run.join(level, "series_id").withColumn(
         "z", F.when(F.col("_sd") > 0, (F.col("a") - F.col("_mu")) / F.col("_sd")).otherwise(F.lit(0.0)))
