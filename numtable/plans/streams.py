@@ -42,10 +42,25 @@ def _aggregate(spark: SparkSession, base: str, out: str, build, keys: list[str])
 
 
 def streaming_window_means(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly per-series means from the reading stream, without readings too late for their window."""
+    """Hourly per-series means from the reading stream, without readings too late for their window.
+
+    Two sinks share the aggregation: ``final`` receives each window once,
+    after the watermark has passed it, and ``updates`` logs every change.
+    The result is the final windows plus the latest state of windows still
+    open when the input ends.
+    """
     out = out_dir or run_dir(spark, "streaming_window_means")
-    res = _aggregate(spark, base, out, rs.hourly_means, ["series_id", "window_start"])
-    return res.select("series_id", "window_start", "n", "n_a", "mean_a", "max_a")
+    keys = ["series_id", "window_start"]
+    table = ingest_readings(spark, base, out)
+    schema = spark.read.parquet(table).schema
+    rs.write_final(rs.hourly_means(spark.readStream.schema(schema).parquet(table)), f"{out}/final",
+                   f"{out}/_checkpoints/final").awaitTermination()
+    rs.write_updates(rs.hourly_means(spark.readStream.schema(schema).parquet(table)), f"{out}/updates",
+                     f"{out}/_checkpoints/aggregate").awaitTermination()
+    cols = ["series_id", "window_start", "n", "n_a", "mean_a", "max_a"]
+    final = spark.read.schema(spark.read.parquet(f"{out}/updates").drop("batch_id").schema).parquet(f"{out}/final")
+    still_open = rs.latest_per_key(spark, f"{out}/updates", keys).join(final.select(*keys), keys, "left_anti")
+    return final.select(*cols).unionByName(still_open.select(*cols))
 
 
 STREAMING_WINDOW_MEANS_SQL = f"""

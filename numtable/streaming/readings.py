@@ -71,6 +71,17 @@ def write_updates(agg: DataFrame, updates: str, checkpoint: str,
     return _run(w, available_now)
 
 
+def write_final(agg: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each group once, when the watermark has passed it, to the parquet table ``target``.
+
+    With a watermark, append mode emits a window only after no further row
+    can change it, exactly once; the file sink's commit log keeps that true
+    across restarts.
+    """
+    w = agg.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _run(w.option("path", target), available_now)
+
+
 def latest_per_key(spark: SparkSession, updates: str, keys: Sequence[str]) -> DataFrame:
     """The current value of every group: its row from the latest batch that updated it."""
     log = spark.read.parquet(updates)
