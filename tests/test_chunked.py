@@ -55,3 +55,18 @@ def test_grade_vocabulary_chunks_on_text(spark, small_dir, small_chunks):
     codes = {r.grade: r.code for r in observations.label_encode(spark, small_dir).collect() if r.grade}
     ordered = sorted(codes, key=lambda g: g.encode())
     assert [codes[g] for g in ordered] == list(range(len(ordered)))
+
+
+@pytest.fixture
+def odd_partitioning(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set(CHUNK_CONF, "450")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset(CHUNK_CONF)
+
+
+@pytest.mark.parametrize("job,sql", [pytest.param(j, s, id=j.__name__) for j, s in JOBS[:6]])
+def test_same_answer_with_other_partition_counts(spark, mid_dir, con, odd_partitioning, job, sql):
+    assert_same(job(spark, mid_dir), con, sql)
