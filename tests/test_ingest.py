@@ -192,26 +192,76 @@ def test_made_up_split_document(spark):
 
 
 def test_csv_export_reads_back_exactly(spark, mid_dir, tmp_path):
+    import csv
+    import io
+
+    import pyarrow.parquet as pq
+
     lines = {r.reading_id: r.line for r in ingest.readings_csv_export(spark, mid_dir, str(tmp_path)).collect()}
-    src = pd.read_parquet(os.path.join(mid_dir, "readings.parquet")).drop_duplicates("reading_id")
+    src = {}
+    for r in pq.read_table(os.path.join(mid_dir, "readings.parquet")).to_pylist():
+        src.setdefault(r["reading_id"], r)
     assert len(lines) == len(src)
-    for r in src.sample(n=min(500, len(src)), random_state=1).itertuples():
-        rec = split_record(lines[r.reading_id], ",") if '"' in lines[r.reading_id] else lines[r.reading_id].split(",")
-        assert int(rec[0]) == r.reading_id
+    for rid, r in src.items():
+        rec = next(csv.reader(io.StringIO(lines[rid], newline="")))
+        assert int(rec[0]) == rid and int(rec[1]) == r["series_id"]
         for k, col in ((4, "a"), (5, "b"), (6, "c"), (7, "d")):
-            v = getattr(r, col)
-            if v is None or (isinstance(v, float) and math.isnan(v)):
-                assert rec[k] in ("", "NaN")
+            v = r[col]
+            if v is None:
+                assert rec[k] == ""
+            elif v != v:
+                assert rec[k] == "NaN"
             else:
                 assert float(rec[k]) == v
-        assert rec[2] == r.obs_ts.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    files = sorted(glob.glob(str(tmp_path / "csv" / "part-*")))
-    assert files
-    keys = []
-    for f in files:
-        text = open(f, newline="").read()
-        assert text.startswith("reading_id,series_id,obs_ts,arrival_ts,a,b,c,d,flag,corrects_id\n")
-        for line in text.split("\n")[1:]:
-            if line and line[0].isdigit() and "," in line:
-                keys.append(line)
-    assert keys
+        assert rec[2] == r["obs_ts"].strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        assert rec[3] == r["arrival_ts"].strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        assert rec[8] == ("" if r["flag"] is None else r["flag"])
+        assert rec[9] == ("" if r["corrects_id"] is None else str(r["corrects_id"]))
+    order = []
+    for f in sorted(glob.glob(str(tmp_path / "csv" / "part-*"))):
+        rows = list(csv.reader(open(f, newline="")))
+        if not rows:
+            continue
+        assert rows[0] == ["reading_id", "series_id", "obs_ts", "arrival_ts", "a", "b", "c", "d", "flag",
+                           "corrects_id"]
+        order += [(int(x[1]), x[2], int(x[0])) for x in rows[1:]]
+    assert len(order) == len(src) and order == sorted(order)
+
+
+def test_numeric_parse_of_a_made_up_file(spark):
+    # a made-up export: two preamble lines, a quoted header, a blank line, a short row and dirt
+    files = spark.createDataFrame([(1, "f.csv", ";", True, 2, None)],
+                                  "file_id long, file_name string, delimiter string, has_header boolean, "
+                                  "skip_rows int, received_ts timestamp")
+    lines = ["exported by a test", "", ' "x" ; " y z " ;w', "1;2.5;3\r", "", "4", "12abc; 1e3 ;NaN", "-0.5;+.5;1e999"]
+    ldf = spark.createDataFrame([(1, i, t) for i, t in enumerate(lines)], "file_id long, line_no long, line string")
+    cells, report = ingest.parse_numeric_files(files, ldf)
+    got = sorted((r.row_no, r.col_no, r.col_name, r.value) for r in cells.collect())
+    assert got == [(0, 0, "x", 1.0), (0, 1, "y z", 2.5), (0, 2, "w", 3.0),
+                   (1, 0, "x", 4.0), (1, 1, "y z", None), (1, 2, "w", None),
+                   (2, 0, "x", None), (2, 1, "y z", 1000.0), (2, 2, "w", None),
+                   (3, 0, "x", -0.5), (3, 1, "y z", 0.5), (3, 2, "w", None)]
+    rep = report.collect()[0]
+    assert (rep.n_records, rep.n_width_mismatch) == (4, 1)
+
+
+def test_smoothed_export_files_read_back_to_the_same_rows(spark, mid_dir, tmp_path):
+    rows = ingest.readings_clean_smooth_export(spark, mid_dir, str(tmp_path))
+    schema = ("series_id long, pos long, reading_id long, obs_ts string, a double, b double, c double, "
+              "d double, a_mean5 double")
+    back = spark.read.schema(schema).option("header", True).csv(str(tmp_path / "csv"))
+    got = {r.reading_id: r for r in back.collect()}
+    want = {r.reading_id: r for r in rows.collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g.series_id, g.pos, g.a, g.b, g.c, g.d, g.a_mean5) == (w.series_id, w.pos, w.a, w.b, w.c, w.d,
+                                                                       w.a_mean5)
+        assert g.obs_ts == w.obs_ts.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    order = []
+    for f in sorted(glob.glob(str(tmp_path / "csv" / "part-*"))):
+        text = open(f).read().splitlines()
+        if text:
+            assert text[0] == "series_id,pos,reading_id,obs_ts,a,b,c,d,a_mean5"
+            order += [(int(x.split(",")[0]), int(x.split(",")[1])) for x in text[1:]]
+    assert order == sorted(order) and len(order) == len(want)
