@@ -136,9 +136,11 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
     """Cut ``df`` into chunks contiguous in (by, order) order.
 
     Every (chunk, group) pair is a contiguous run of a group's rows; one
-    group may span many consecutive chunks.  Only the row count and the
-    chunk boundaries reach the driver.  A caller that knows the row count
-    passes it as ``total`` to save the counting pass.
+    group may span many consecutive chunks.  With groups, only groups larger
+    than one chunk are split (by boundaries of their own); all other groups
+    keep chunk 0 and stay whole in one task.  Only the row count, the list
+    of large groups and chunk boundaries reach the driver.  A caller that
+    knows the row count passes it as ``total`` to save the counting pass.
     """
     by = list(by)
     order = keys(*order)
@@ -149,34 +151,21 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
         total = df.count()
     if total <= limit:
         return Chunked(df, by, order, total, False)
-    # A large input is read several times below (group statistics, chunk
-    # boundaries, the data itself): write it once to the shared checkpoint
-    # folder so those passes do not recompute its upstream shuffles, and so
-    # a lost executor costs a re-read rather than a recomputation.
+    if by:
+        return _chunk_groups(df, by, order, total, limit)
+    # A large input is read several times below (chunk boundaries, the data
+    # itself): write it once to the shared checkpoint folder so those passes
+    # do not recompute its upstream shuffles, and so a lost executor costs a
+    # re-read rather than a recomputation.
     shared_dir(spark)
     df = df.checkpoint(eager=True)
-    if isinstance(df.schema[lead.name].dataType, T.StringType) and not by:
+    if isinstance(df.schema[lead.name].dataType, T.StringType):
         return _chunk_text(df, order, total, limit)
     lv = _numeric_value(df, lead)
-    stats = None
-    if by:
-        stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
-                                    F.min(lv).alias("_lo"), F.max(lv).alias("_hi"))
     n_chunks = min(int(math.ceil(total / limit)), 200_000)
     fill = F.lit(1.0 if lead.last() else 0.0)
-    if by:
-        # one row per group, ranked with the same chunked numbering (no single-task window)
-        ranked = positions(stats, by, pos="_g", rows_per_chunk=limit).withColumn(
-            "_g", F.col("_g").cast("double"))
-        keyed = df.join(ranked.select(*by, "_g", "_lo", "_hi"), by)
-        span = F.col("_hi") - F.col("_lo")
-        u = F.when(span > 0, (lv - F.col("_lo")) / span).otherwise(F.lit(0.0))
-        sort_value = F.col("_g") + F.lit(0.5) * F.coalesce(u, fill)
-    else:
-        keyed = df
-        hi = df.agg(F.max(F.abs(lv))).first()[0] or 0.0
-        sort_value = F.coalesce(lv, fill * F.lit(2.0 * hi + 1.0))
-    keyed = keyed.withColumn("_sortv", sort_value)
+    hi = df.agg(F.max(F.abs(lv))).first()[0] or 0.0
+    keyed = df.withColumn("_sortv", F.coalesce(lv, fill * F.lit(2.0 * hi + 1.0)))
     probs = [k / n_chunks for k in range(1, n_chunks)]
     accuracy = max(10_000, 20 * n_chunks)
     bounds = keyed.agg(F.percentile_approx("_sortv", probs, accuracy)).first()[0] or []
@@ -185,8 +174,48 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
     bucketed = Bucketizer(splits=splits, inputCol="_sortv", outputCol="_chunkd",
                           handleInvalid="keep").transform(keyed)
     out = bucketed.withColumn("_chunk", F.col("_chunkd").cast("int"))
-    drop = ["_sortv", "_chunkd"] + (["_g", "_lo", "_hi"] if by else [])
-    return Chunked(out.drop(*drop), by, order, total, True)
+    return Chunked(out.drop("_sortv", "_chunkd"), by, order, total, True)
+
+
+MAX_SPLITS = 20_000  # boundaries computed per large group before thinning
+
+
+def _chunk_groups(df: DataFrame, by: list[str], order: list[Key], total: int, limit: int) -> Chunked:
+    """Split only the groups larger than ``limit`` rows; others form chunk 0 of their group.
+
+    Each large group gets ceil(n / limit) chunks from boundaries of its
+    own leading order value: one ``percentile_approx`` sketch per large
+    group, built on every task and merged (never a whole group in one
+    place), thinned to the group's own number of cuts.  The boundary table
+    holds at most about 2 * total / limit values, so it is broadcast.
+    """
+    spark = df.sparkSession
+    lead = order[0]
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    big = sizes.filter(F.col("_n") > limit)
+    largest = big.agg(F.max("_n")).first()[0]
+    if not largest:
+        return Chunked(df, by, order, total, False)
+    shared_dir(spark)
+    df = df.checkpoint(eager=True)
+    lv = _numeric_value(df, lead)
+    k = min(int(math.ceil(largest / limit)), MAX_SPLITS)
+    probs = [i / k for i in range(1, k)]
+    accuracy = max(10_000, 20 * k)
+    big = big.select(*by, "_n")
+    sketches = df.join(F.broadcast(big.select(*by)), by, "left_semi").groupBy(*by).agg(
+        F.percentile_approx(lv, probs, accuracy).alias("_grid"))
+    own = F.least(F.ceil(F.col("_n") / F.lit(limit)), F.lit(k)).cast("int")
+    thinned = sketches.join(F.broadcast(big), by).select(*by, F.transform(
+        F.sequence(F.lit(1), own - 1),
+        lambda i: F.col("_grid")[(i * F.lit(k) / own).cast("int") - 1]).alias("_bounds"))
+    fill = F.size("_bounds") if lead.last() else F.lit(0)
+    idx = F.size(F.filter(F.col("_bounds"), lambda b: b <= lv))
+    keyed = df.join(F.broadcast(thinned), by, "left")
+    chunk_id = (F.when(F.col("_bounds").isNull(), F.lit(0))
+                .when(lv.isNull(), fill).otherwise(idx))
+    out = keyed.withColumn("_chunk", chunk_id.cast("int")).drop("_bounds")
+    return Chunked(out, by, order, total, True)
 
 
 def positions(df: DataFrame, order: Sequence[str | Key], by: Sequence[str] = (),
@@ -386,22 +415,33 @@ def ewm(df: DataFrame, by: Sequence[str], order: Sequence[str | Key], value: str
     sum_schema = T.StructType([T.StructField("_chunk", T.IntegerType())] +
                               [src.schema[b] for b in by] +
                               [T.StructField("_carry", T.DoubleType())])
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        carry = None
-        carries = []
-        for m, lz, li in zip(pdf["_m"], pdf["_last_zero"], pdf["_last_init"]):
-            carries.append(carry)
-            if m and m > 0:
-                carry = li if carry is None else lz + (d ** m) * carry
-        res = pdf[["_chunk", *by]].copy()
-        res["_carry"] = pd.Series(carries, index=pdf.index, dtype="float64")
-        return res
-
-    carries = summary.groupBy(*by).applyInPandas(chain, sum_schema) if by else \
-        summary.groupBy(F.lit(0).alias("_all")).applyInPandas(
-            lambda p: chain(p), sum_schema)
+    # one small row per (chunk, group): chain the carries in chunk order, all
+    # groups of a partition in one Arrow pass
+    summary = summary.select("_chunk", *by, "_m", "_last_zero", "_last_init")
+    ordered = (summary.repartition(*[F.col(b) for b in by]) if by else summary.repartition(1))
+    ordered = ordered.sortWithinPartitions(*[F.col(b) for b in by], "_chunk")
+    snames = summary.columns
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prev, carry = None, None
+        for b in batches:
+            keys = list(zip(*[b.column(snames.index(c)).to_pylist() for c in by])) if by \
+                else [()] * b.num_rows
+            ms = b.column(snames.index("_m")).to_pylist()
+            lzs = b.column(snames.index("_last_zero")).to_pylist()
+            lis = b.column(snames.index("_last_init")).to_pylist()
+            carries = []
+            for t in range(b.num_rows):
+                if keys[t] != prev:
+                    prev, carry = keys[t], None
+                carries.append(carry)
+                if ms[t] and ms[t] > 0:
+                    carry = lis[t] if carry is None else lzs[t] + (d ** ms[t]) * carry
+            cols = [b.column(snames.index(c)) for c in ["_chunk", *by]]
+            yield pa.RecordBatch.from_arrays(cols + [pa.array(carries, pa.float64())],
+                                             names=["_chunk", *by, "_carry"])
+
+    carries = ordered.mapInArrow(chain, sum_schema)
     joined = loc.join(carries, ["_chunk", *by])
     y = F.when(F.col("_carry").isNull(), F.col("_init")).otherwise(
         F.col("_zero") + F.pow(F.lit(d), F.col("_j")) * F.col("_carry"))
