@@ -233,12 +233,18 @@ def positions(df: DataFrame, order: Sequence[str | Key], by: Sequence[str] = (),
 
 def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFrame:
     by, df = ch.by, ch.df
-    if not ch.chunked:
-        if scope == "group" and by:
+    if not ch.chunked and (scope == "group" or not by):
+        # whole groups (each within one chunk), or an input that fits one chunk
+        if by:
             w = Window.partitionBy(*by).orderBy(*[k.sort_col() for k in ch.order])
         else:
-            w = Window.orderBy(*[F.col(b).asc() for b in by], *[k.sort_col() for k in ch.order])
+            w = Window.orderBy(*[k.sort_col() for k in ch.order])
         return df.withColumn(pos, (F.row_number().over(w) - 1).cast("bigint"))
+    if not ch.chunked:
+        # global numbering across whole groups: number within each group,
+        # then add offsets from the running count of the groups before it
+        df = df.withColumn("_chunk", F.lit(0))
+        ch = Chunked(df, by, ch.order, ch.total, True)
     local = df.withColumn("_rn", F.row_number().over(ch.window()))
     counts = df.groupBy("_chunk", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     if scope == "group" and by:

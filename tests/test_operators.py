@@ -245,3 +245,10 @@ def test_exact_bootstrap_over_many_ranges(spark):
     avg = sum(means) / len(means)
     sd = math.sqrt(sum((m - avg) ** 2 for m in means) / (len(means) - 1))
     assert abs(avg - 499.5) < 4 * se / math.sqrt(300) and abs(sd - se) < 0.2 * se
+
+
+def test_global_positions_when_no_group_needs_splitting(spark):
+    # made-up keys: 40 groups of 25 rows with 100-row chunks, so no group is split
+    df = spark.range(1000).select((F.col("id") % 40).alias("g"), F.col("id").alias("k"))
+    got = od.positions(df, ["k"], by=["g"], pos="p", scope="global", rows_per_chunk=100)
+    assert [r.p for r in got.orderBy("g", "k").select("p").collect()] == list(range(1000))
