@@ -147,12 +147,18 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
     spark = df.sparkSession
     limit = rows_per_chunk or chunk_rows(spark)
     lead = order[0]
+    if by:
+        # one pass: the size of every group, then their sum and the largest
+        sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+        row = sizes.agg(F.sum("_n"), F.max("_n")).first()
+        total = int(row[0] or 0) if total is None else total
+        if (row[1] or 0) <= limit:
+            return Chunked(df, by, order, total, False)
+        return _chunk_groups(df, by, order, total, limit)
     if total is None:
         total = df.count()
     if total <= limit:
         return Chunked(df, by, order, total, False)
-    if by:
-        return _chunk_groups(df, by, order, total, limit)
     # A large input is read several times below (chunk boundaries, the data
     # itself): write it once to the shared checkpoint folder so those passes
     # do not recompute its upstream shuffles, and so a lost executor costs a
@@ -191,13 +197,13 @@ def _chunk_groups(df: DataFrame, by: list[str], order: list[Key], total: int, li
     """
     spark = df.sparkSession
     lead = order[0]
+    shared_dir(spark)
+    df = df.checkpoint(eager=True)
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     big = sizes.filter(F.col("_n") > limit)
     largest = big.agg(F.max("_n")).first()[0]
     if not largest:
         return Chunked(df, by, order, total, False)
-    shared_dir(spark)
-    df = df.checkpoint(eager=True)
     lv = _numeric_value(df, lead)
     k = min(int(math.ceil(largest / limit)), MAX_SPLITS)
     probs = [i / k for i in range(1, k)]
