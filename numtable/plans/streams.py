@@ -16,11 +16,11 @@ READINGS = "(select * from readings qualify row_number() over (partition by read
 
 
 def ingest_readings(spark: SparkSession, base: str, out: str,
-                    max_files_per_trigger: int | None = None) -> str:
+                    max_files_per_trigger: int | None = None, redelivery_window: str | None = None) -> str:
     """Stream the readings table into ``{out}/table``, each reading once; returns the table path."""
     stream = rs.table_stream(spark, base, "readings", max_files_per_trigger)
-    rs.deduplicate_to_table(stream, ["reading_id"], f"{out}/table", f"{out}/_checkpoints/ingest") \
-        .awaitTermination()
+    rs.deduplicate_to_table(stream, ["reading_id"], f"{out}/table", f"{out}/_checkpoints/ingest",
+                            redelivery_window=redelivery_window).awaitTermination()
     return f"{out}/table"
 
 

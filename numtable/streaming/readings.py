@@ -45,14 +45,22 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def deduplicate_to_table(stream: DataFrame, keys: Sequence[str], target: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, redelivery_window: str | None = None,
+                         event_time: str = "arrival_ts") -> StreamingQuery:
     """Append each key once to the parquet table ``target``.
 
-    Streaming deduplication keeps the keys seen so far in the state store
-    (checkpointed with the stream's progress); at large scale configure the
-    RocksDB state store provider so this state lives on disk.
+    By default streaming deduplication keeps every key seen so far in the
+    state store (checkpointed with the stream's progress); at large scale
+    configure the RocksDB state store provider so this state lives on disk.
+    With ``redelivery_window`` (for example ``"7 days"``) only keys within
+    that span of the newest ``event_time`` are kept, which bounds the state;
+    it is exact when every copy of a row arrives within the window of the
+    first and rows are no later than the window in stream order.
     """
-    out = stream.dropDuplicates(list(keys))
+    if redelivery_window:
+        out = stream.withWatermark(event_time, redelivery_window).dropDuplicatesWithinWatermark(list(keys))
+    else:
+        out = stream.dropDuplicates(list(keys))
     w = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _run(w.option("path", target), available_now)
 

@@ -71,3 +71,16 @@ def test_correction_merge_is_idempotent(spark, mid_dir, tmp_path):
     con = duck(mid_dir)
     assert_same(corrections.current(spark, target), con, corrections.READINGS_CORRECTION_UPSERT_SQL)
     con.close()
+
+
+def test_bounded_state_deduplication_matches_exact(spark, mid_dir, tmp_path):
+    # the parts are not in arrival order, so the window must span the disorder (all 90 days here)
+    src = str(tmp_path / "src")
+    rest, target = _split_source(spark, mid_dir, src)
+    out = str(tmp_path / "bounded")
+    streams.ingest_readings(spark, src, out, max_files_per_trigger=1, redelivery_window="120 days")
+    rest.repartition(3).write.mode("append").parquet(target)
+    streams.ingest_readings(spark, src, out, max_files_per_trigger=1, redelivery_window="120 days")
+    con = duck(mid_dir)
+    assert_same(spark.read.parquet(f"{out}/table"), con, streams.READINGS_STREAM_INGEST_SQL)
+    con.close()
