@@ -9,6 +9,7 @@ coalesce(corrects_id, reading_id).  The member with the latest arrival
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,21 +35,22 @@ def pick_latest(rows: DataFrame) -> DataFrame:
     return best.select("reading_id", "_w.*").select(*TARGET_COLUMNS)
 
 
-def _versions(target: str) -> list[int]:
+def _versions(target: str) -> list[tuple[int, str]]:
+    """Complete versions as (number, folder name), oldest first."""
     path = local_path(target)
     if not os.path.isdir(path):
         return []
     out = []
     for name in os.listdir(path):
         if name.startswith("version=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
+            out.append((int(name.split("=", 1)[1].split("-", 1)[0]), name))
     return sorted(out)
 
 
 def current(spark: SparkSession, target: str) -> DataFrame | None:
     """The latest complete version of the target table, or None before the first merge."""
     v = _versions(target)
-    return spark.read.parquet(f"{target}/version={v[-1]:06d}") if v else None
+    return spark.read.parquet(f"{target}/{v[-1][1]}") if v else None
 
 
 def merge_corrections(spark: SparkSession, target: str, readings: DataFrame) -> DataFrame:
@@ -62,9 +64,10 @@ def merge_corrections(spark: SparkSession, target: str, readings: DataFrame) ->
     now = current(spark, target)
     merged = incoming if now is None else pick_latest(now.select(*TARGET_COLUMNS).unionByName(incoming))
     versions = _versions(target)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{target}/version={nxt:06d}")
-    return spark.read.parquet(f"{target}/version={nxt:06d}")
+    nxt = (versions[-1][0] + 1) if versions else 1
+    folder = f"{target}/version={nxt:06d}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("error").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def readings_correction_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -53,9 +53,9 @@ def cell_matrix_validation(spark: SparkSession, base: str, out_dir: str | None =
     cells, catalog = _tables(spark, base)
     report = mx.validate_cells(cells, catalog)
     out = out_dir or run_dir(spark, "cell_matrix_validation")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.mode("error").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
-    report.filter(~F.col("complete")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    report.filter(~F.col("complete")).write.mode("error").parquet(f"{out}/quarantine")
     return report
 
 
@@ -287,7 +287,7 @@ def matmul_pairs(spark: SparkSession, base: str, out_dir: str | None = None) ->
     judged = pairs.withColumn("reason", reason)
     out = out_dir or run_dir(spark, "matmul_pairs")
     judged.filter(F.col("reason").isNotNull()).select(K, "partner_id", "reason").write.mode(
-        "overwrite").parquet(f"{out}/rejected")
+        "error").parquet(f"{out}/rejected")
     good = judged.filter(F.col("reason").isNull()).select(K, "partner_id")
     a = cc.join(good.select(K), K, "left_semi")
     b = cc.select(F.col(K).alias("partner_id"), "i", "j", "x").join(good, "partner_id")
@@ -447,7 +447,7 @@ def matrix_pair_arith(spark: SparkSession, base: str, out_dir: str | None = None
     same = (F.col("n_rows") == F.col("p_rows")) & (F.col("n_cols") == F.col("p_cols"))
     out = out_dir or run_dir(spark, "matrix_pair_arith")
     pairs.filter(~same).select(K, "partner_id", F.lit("shape").alias("reason")).write.mode(
-        "overwrite").parquet(f"{out}/rejected")
+        "error").parquet(f"{out}/rejected")
     b = _partner_cells(cc, pairs, same).select(K, "i", "j", F.col("x").alias("_b"))
     joined = cc.select(K, "i", "j", "x").join(b, [K, "i", "j"])
     eq = joined.groupBy(K).agg(F.bool_and(F.col("x") == F.col("_b")).alias("equal"))

@@ -160,8 +160,8 @@ def feature_matrix_build(spark: SparkSession, base: str, out_dir: str | None = N
     scaler = ft.fit_standard(o, scaled_cols)
     vocab = ft.fit_labels(o, "grade")
     out = out_dir or run_dir(spark, "feature_matrix_build")
-    scaler.write.mode("overwrite").parquet(f"{out}/scaler")
-    vocab.write.mode("overwrite").parquet(f"{out}/grades")
+    scaler.write.mode("error").parquet(f"{out}/scaler")
+    vocab.write.mode("error").parquet(f"{out}/grades")
     scaler = spark.read.parquet(f"{out}/scaler")
     vocab = spark.read.parquet(f"{out}/grades")
     s = ft.apply_standard(o, scaler, scaled_cols)

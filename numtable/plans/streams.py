@@ -58,7 +58,8 @@ def streaming_window_means(spark: SparkSession, base: str, out_dir: str | None =
     rs.write_updates(rs.hourly_means(spark.readStream.schema(schema).parquet(table)), f"{out}/updates",
                      f"{out}/_checkpoints/aggregate").awaitTermination()
     cols = ["series_id", "window_start", "n", "n_a", "mean_a", "max_a"]
-    final = spark.read.schema(spark.read.parquet(f"{out}/updates").drop("batch_id").schema).parquet(f"{out}/final")
+    schema_of = spark.read.parquet(f"{out}/updates").drop("batch_id", "attempt").schema
+    final = spark.read.schema(schema_of).parquet(f"{out}/final")
     still_open = rs.latest_per_key(spark, f"{out}/updates", keys).join(final.select(*keys), keys, "left_anti")
     return final.select(*cols).unionByName(still_open.select(*cols))
 

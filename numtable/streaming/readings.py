@@ -7,13 +7,15 @@ The stages follow the usual bronze/silver layout of Structured Streaming:
   makes the output exactly-once across stops and restarts.
 * Aggregations read that table as a stream (one stateful operator each, so
   update mode is allowed) and write every micro-batch's updated groups to a
-  folder named by the batch id.  A replayed batch overwrites its own folder,
-  and the current result is the latest update of each group.
+  new folder per attempt of that batch.  Readers take one attempt per
+  batch, and the current result is the latest update of each group.  With
+  a watermark, closed windows can also be written once in append mode.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -67,13 +69,14 @@ def deduplicate_to_table(stream: DataFrame, keys: Sequence[str], target: str, ch
 
 def write_updates(agg: DataFrame, updates: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's updated groups to ``updates/batch_id=N``.
+    """Write each micro-batch's updated groups to ``updates/batch_id=N/attempt=...``.
 
-    The folder of a batch is overwritten when the batch is replayed after a
-    failure, so the log never holds a batch twice.
+    A micro-batch replayed after a failure writes the same rows to a new
+    attempt folder; readers take one attempt per batch, so the log never
+    counts a batch twice and nothing is deleted.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        batch.write.mode("error").parquet(f"{updates}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(w, available_now)
@@ -93,8 +96,10 @@ def write_final(agg: DataFrame, target: str, checkpoint: str, available_now: boo
 def latest_per_key(spark: SparkSession, updates: str, keys: Sequence[str]) -> DataFrame:
     """The current value of every group: its row from the latest batch that updated it."""
     log = spark.read.parquet(updates)
+    chosen = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    log = log.join(chosen, ["batch_id", "attempt"], "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
+    return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id", "attempt")
 
 
 def hourly_means(readings: DataFrame, lateness_seconds: int = 2 * HOUR,

@@ -51,7 +51,7 @@ def test_incremental_csv_load_restarts_without_loss_or_duplicates(spark, mid_dir
            .limit(7).collect()]
     picked = files.filter(F.col("file_id").isin(nxt))
     cells, _ = ingest.parse_numeric_files(picked, lines.join(picked.select("file_id"), "file_id", "left_semi"))
-    cells.write.parquet(f"{target}/cells/batch-{nxt[0]}-{len(nxt)}")
+    cells.write.parquet(f"{target}/cells/batch=b{nxt[0]}-{len(nxt)}/attempt=astopped")
     ingest.load_new_files(spark, files, lines, target, batch_files=7)
     got = ingest.loaded_cells(spark, target)
     full, _ = ingest.parse_numeric_files(files, lines)
