@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 
 
 def nearest(x: Column, centres: Sequence[float]) -> Column:
-    """Index of the nearest centre; a tie goes to the lower index."""
-    cands = [F.struct(F.abs(x - F.lit(float(c))).alias("d"), F.lit(k).alias("k"))
-             for k, c in enumerate(centres)]
-    return F.array_min(F.array(*cands))["k"]
+    """Index of the nearest centre; a tie goes to the lower index.
+
+    A chain of comparisons: a later centre replaces the best so far only
+    when it is strictly closer.
+    """
+    best, best_d = F.lit(0), F.abs(x - F.lit(float(centres[0])))
+    for k, c in enumerate(centres[1:], start=1):
+        d = F.abs(x - F.lit(float(c)))
+        best = F.when(d < best_d, F.lit(k)).otherwise(best)
+        best_d = F.least(best_d, d)
+    return best
 
 
 def kmeans_1d(df: DataFrame, col: str, init: Sequence[float], max_rounds: int = 100) -> DataFrame:
@@ -36,7 +43,10 @@ def kmeans_1d(df: DataFrame, col: str, init: Sequence[float], max_rounds: int =
     spark = df.sparkSession
     if len(set(init)) != len(init):
         raise ValueError("starting centres must be distinct")
-    values = df.select(F.col(col).cast("double").alias("x")).persist(StorageLevel.MEMORY_AND_DISK)
+    # one partition per core at most: each round is a short scan, so fewer,
+    # fuller tasks cost less scheduling
+    values = df.select(F.col(col).cast("double").alias("x")).coalesce(
+        max(1, spark.sparkContext.defaultParallelism)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = [float(c) for c in init]
         previous: list[float] | None = None
