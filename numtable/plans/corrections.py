@@ -18,6 +18,7 @@ from numtable.plans.common import distinct
 from numtable.session import local_path, run_dir
 
 VALUES = ["series_id", "obs_ts", "arrival_ts", "a", "b", "c", "d", "flag"]
+BROADCAST_ENTITIES = 1_000_000  # incoming batches up to this many entities have their keys broadcast
 TARGET_COLUMNS = ["reading_id", "applied_id", *VALUES]
 
 
@@ -62,7 +63,18 @@ def merge_corrections(spark: SparkSession, target: str, readings: DataFrame) ->
     """
     incoming = latest_by_entity(readings)
     now = current(spark, target)
-    merged = incoming if now is None else pick_latest(now.select(*TARGET_COLUMNS).unionByName(incoming))
+    if now is None:
+        merged = incoming
+    elif incoming.limit(BROADCAST_ENTITIES + 1).count() <= BROADCAST_ENTITIES:
+        # a small batch: its entity keys are broadcast, unchanged rows pass
+        # through without a shuffle and only touched entities are re-decided
+        keys = F.broadcast(incoming.select("reading_id"))
+        now = now.select(*TARGET_COLUMNS)
+        untouched = now.join(keys, "reading_id", "left_anti")
+        touched = now.join(keys, "reading_id", "left_semi")
+        merged = untouched.unionByName(pick_latest(touched.unionByName(incoming)))
+    else:
+        merged = pick_latest(now.select(*TARGET_COLUMNS).unionByName(incoming))
     versions = _versions(target)
     nxt = (versions[-1][0] + 1) if versions else 1
     folder = f"{target}/version={nxt:06d}-{uuid.uuid4().hex[:12]}"

@@ -84,3 +84,14 @@ def test_bounded_state_deduplication_matches_exact(spark, mid_dir, tmp_path):
     con = duck(mid_dir)
     assert_same(spark.read.parquet(f"{out}/table"), con, streams.READINGS_STREAM_INGEST_SQL)
     con.close()
+
+
+def test_correction_merge_of_a_large_batch(spark, mid_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "BROADCAST_ENTITIES", 10)
+    target = str(tmp_path / "target")
+    r = load(spark, mid_dir, "readings").dropDuplicates(["reading_id"])
+    corrections.merge_corrections(spark, target, r.filter(F.col("arrival_ts") < F.lit("2026-03-01").cast("timestamp")))
+    corrections.merge_corrections(spark, target, r)
+    con = duck(mid_dir)
+    assert_same(corrections.current(spark, target), con, corrections.READINGS_CORRECTION_UPSERT_SQL)
+    con.close()
