@@ -82,7 +82,7 @@ def bootstrap_means(df: DataFrame, col: str, replicates: int, seed: int,
     counts follow a multinomial law, which splits exactly over ranges of
     positions: each replicate's n draws are first divided among the ranges
     (one multinomial per replicate, a table of replicates x ranges rows),
-    then each range divides its share among its rows.  Values are grouped
+    then each range draws its share among its own rows.  Values are grouped
     by range (at most ``rows_per_range`` rows per group) and meet their
     replicate counts in a cogroup; no table of replicates x n draws is ever
     built or shuffled.  Random streams are seeded by (seed, replicate,
@@ -118,8 +118,9 @@ def bootstrap_means(df: DataFrame, col: str, replicates: int, seed: int,
             return pd.DataFrame({"replicate": pd.Series([], dtype="int64"), "_sum": pd.Series([], dtype="float64")})
         x = vals.sort_values("_pos")[col].to_numpy(dtype=float)
         rng_id = int(vals["_range"].iloc[0])
-        even = np.full(len(x), 1.0 / len(x))
-        out = [(int(r), float(np.random.default_rng([seed, int(r), rng_id, 1]).multinomial(int(k), even) @ x))
+        # k uniform draws among the range's rows: the same law as a
+        # multinomial split of k, without a pass over every row per replicate
+        out = [(int(r), float(x[np.random.default_rng([seed, int(r), rng_id, 1]).integers(0, len(x), int(k))].sum()))
                for r, k in zip(draws["replicate"], draws["_draws"])]
         return pd.DataFrame(out, columns=["replicate", "_sum"])
 
