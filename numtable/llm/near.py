@@ -7,10 +7,10 @@ set size and compared only within the size band that the threshold allows.
 Bitmaps hashed from the sets bound the overlap from above; only pairs within
 the bound are intersected exactly.
 
-The first rounds use one member of each document, the next its second, and so
-on.  They join most copies, and later tiles are kept only where documents of
-different components meet, which is what makes large groups cheap.  The last
-round covers all prefix members, so no link between components is missed.
+The first round checks one partner for each document of a tile, the one with
+the most similar bitmap.  That joins nearly all copies, with few pairs even in
+very large groups.  The second round checks every pair that sizes and bitmaps
+allow between documents of different components, so no such link is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from numtable.llm.common import body, read_table, slices, store
@@ -29,8 +29,6 @@ from numtable.llm.words import run_hashes, word_hashes
 
 #: 64-bit words of a bitmap, and documents in a tile before it is cut into blocks.
 BITMAP, TILE = 16, 2_000
-#: Rounds of tiles with one member of each document, before the round with all.
-FIRST_ROUNDS = 3
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -45,6 +43,11 @@ def bitmap(members: np.ndarray) -> np.ndarray:
     return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
 
 
+def _node(members: np.ndarray) -> int:
+    """A name for a set: a 64-bit hash of its members."""
+    return xxhash.xxh3_64_intdigest(members.tobytes()) - (1 << 63)
+
+
 def _prefix(members: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """The members of which similar sets share one: the first by hash, common ones last."""
     size = len(members)
@@ -90,19 +93,17 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _candidates(sizes: np.ndarray, maps: np.ndarray, percent: int, differs: Callable[[int], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each document in order of size, the later ones that its size band and bitmap allow and that ``differs`` leaves."""
+def _candidates(sizes: np.ndarray, maps: np.ndarray, percent: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each document in order of size: the later ones of other components that its size band and bitmap allow, and how many bits differ."""
     ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
     for i in range(len(sizes) - 1):
-        later = np.arange(i + 1, ends[i])
-        later = later[differs(i)[i + 1: ends[i]]]
-        if len(later):
-            apart = np.bitwise_count(maps[later] ^ maps[i]).sum(axis=1, dtype=np.int64)
-            both = sizes[later] + sizes[i]
-            # overlap <= (both - apart) / 2, and the link needs 100 * overlap >= percent * (both - overlap)
-            later = later[(100 + percent) * (both - apart) >= 2 * percent * both]
-        if len(later):
-            yield i, later
+        later = i + 1 + np.flatnonzero(own[i + 1: ends[i]] != own[i])
+        apart = np.bitwise_count(maps[later] ^ maps[i]).sum(axis=1, dtype=np.int64)
+        both = sizes[later] + sizes[i]
+        # overlap <= (both - apart) / 2, and a link needs 100 * overlap >= percent * (both - overlap)
+        close = (100 + percent) * (both - apart) >= 2 * percent * both
+        if close.any():
+            yield i, later[close], apart[close]
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -110,49 +111,66 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _link_tiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links that join the components of each tile, verified on the whole sets."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _groups(batches, "tile"):
-            tile = tile.sort_by([("n", "ascending"), ("id", "ascending")])
-            sets = [np.frombuffer(x, np.uint64) for x in tile.column("members").to_pylist()]
-            ids, own = tile.column("id").to_numpy(), tile.column("component").to_numpy().copy()
-            found = []
-            for i, later in _candidates(np.array([len(s) for s in sets]), np.array([bitmap(s) for s in sets]), percent, lambda i: own != own[i]):
-                for j in later:
-                    if own[i] != own[j] and _similar(sets[i], sets[j], percent):
-                        found.append((ids[i], ids[j]))
-                        own[own == own[j]] = own[i]
-            if found:
-                yield pa.record_batch([pa.array(x) for x in np.array(found, np.int64).T], ["a", "b"])
-    return run
-
-
-def _pair_tiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of different components that sizes and bitmaps allow."""
+def _pair_tiles(percent: int, nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of different components that sizes and bitmaps allow: for each document all of them, or the one with the most similar bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _groups(batches, "tile"):
-            tile = tile.sort_by([("n", "ascending"), ("id", "ascending")])
-            ids, own = tile.column("id").to_numpy(), tile.column("component").to_numpy()
+            tile = tile.sort_by([("n", "ascending"), ("node", "ascending")])
+            nodes, own = tile.column("node").to_numpy(), tile.column("component").to_numpy()
             maps = np.frombuffer(b"".join(tile.column("bits").to_pylist()), np.uint64).reshape(-1, BITMAP)
-            for i, later in _candidates(tile.column("n").to_numpy(), maps, percent, lambda i: own != own[i]):
-                yield pa.record_batch([pa.array(np.full(len(later), ids[i])), pa.array(ids[later])], ["a", "b"])
+            best = np.full((2, len(nodes)), 1 << 20)  # distance and place of the closest partner
+            for i, later, apart in _candidates(tile.column("n").to_numpy(), maps, percent, own):
+                if not nearest:
+                    yield pa.record_batch([pa.array(np.full(len(later), nodes[i])), pa.array(nodes[later])], ["a", "b"])
+                    continue
+                closer = apart < best[0][later]
+                best[:, later[closer]] = apart[closer], np.full(closer.sum(), i)
+                if apart.min() < best[0][i]:
+                    best[:, i] = apart.min(), later[apart.argmin()]
+            found = np.flatnonzero(best[0] < 1 << 20)
+            if len(found):
+                yield pa.record_batch([pa.array(nodes[found]), pa.array(nodes[best[1][found]])], ["a", "b"])
     return run
 
 
 def _tiles(postings: DataFrame) -> DataFrame:
-    """Rows ``(tile, id)`` for members shared by documents of different components.
+    """Rows ``(tile, node)`` for members shared by documents of different components.
 
     Members with the same documents make one tile.  A tile of more than TILE
     documents is cut into blocks, and every pair of blocks meets once.
     """
-    same = postings.groupBy("member").agg(F.count("*").alias("docs"), F.sum(F.shiftright(F.xxhash64("id"), 8)).alias("who"),
+    same = postings.groupBy("member").agg(F.count("*").alias("docs"), F.sum(F.shiftright(F.xxhash64("node"), 8)).alias("who"),
                                           F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = postings.join(same, "member").select(F.xxhash64("docs", "who").alias("tile"), "docs", "id").distinct()
+    rows = postings.join(same, "member").select(F.xxhash64("docs", "who").alias("tile"), "docs", "node").distinct()
     blocks = F.ceil(F.col("docs") / TILE).cast("int")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
     pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("tile", F.least(other, block), F.greatest(other, block)))
-    return rows.select(F.explode(F.when(F.col("docs") <= TILE, F.array("tile")).otherwise(pair)).alias("tile"), "id")
+    return rows.select(F.explode(F.when(F.col("docs") <= TILE, F.array("tile")).otherwise(pair)).alias("tile"), "node")
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = [shingles(x, words) for x in batch.column("text").to_pylist()]
+            yield pa.record_batch([pa.array(list(map(_node, found)), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["node", "members"])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+                    for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    spark = docs.sparkSession
+    pairs = store(spark, pairs, "near-pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = store(spark, rows.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "near-ids")
+    # Up to a million ids (8 MB) go to the texts; more meet them in a shuffle.
+    texts = docs.join(F.broadcast(ids) if ids.count() <= 1_000_000 else ids, "id").select("text")
+    whole = store(spark, texts.mapInArrow(members, "node long, members binary").dropDuplicates(["node"]), "shingle-members")
+    both = pairs.join(whole.select(F.col("node").alias("a"), F.col("members").alias("x")), "a").join(
+        whole.select(F.col("node").alias("b"), F.col("members").alias("y")), "b")
+    return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -161,8 +179,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     Two documents link when 100 * |intersection| >= percent * |union| of their
     sets of ``words``-word shingles.  Texts with fewer words have one shingle,
     their whole sequence.  NULL and empty texts have none and link with nothing.
-    Repeated rows are returned as often as they occur.  Rows with a NULL key
-    take part with their text but never name a component; alone, theirs is NULL.
+    Repeated rows are returned as often as they occur.  A row with a NULL key
+    links only with equal sets and never names a component; alone, its is NULL.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), body(text).alias("text"))
@@ -174,55 +192,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             first = [_prefix(s, percent, common.value) for s in sets]
             ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
             yield pa.record_batch([
-                batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(list(map(_node, sets)), pa.int64()),
                 pa.ListArray.from_arrays(ends, np.concatenate(first).view(np.int64)), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
-                ["id", "n", "digest", "prefix", "bits"])
-
-    rows = store(spark, docs.mapInArrow(describe, "id long, n long, digest binary, prefix array<long>, bits binary"), "shingle-sets")
-    # Documents with equal sets are one from here on, under their smallest id.
-    sets = rows.where("n > 0 and id is not null").groupBy("digest").agg(F.min(F.struct("id", "n", "prefix", "bits")).alias("s")).select("s.*")
-    listed = sets.select("id", F.posexplode("prefix").alias("rank", "member"))
-    shared = listed.groupBy("member").agg(F.count("*").alias("docs")).where("docs > 1").select("member")
-    postings = store(spark, listed.join(shared, "member"), "shingle-postings")
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = [shingles(x, words) for x in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("id"), pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
-                                  ["id", "n", "members"])
-
-    involved = docs.join(postings.select("id").distinct(), "id").dropDuplicates(["id"])
-    whole = store(spark, involved.mapInArrow(members, "id long, n long, members binary"), "shingle-members")
-    own = whole.select("id", F.col("id").alias("component"))
-    links = spark.createDataFrame([], "a long, b long")
-
-    def grouped(found: DataFrame) -> DataFrame:
-        """The components after these links."""
-        named = components(found)
-        return store(spark, whole.select("id").join(named, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "near-components")
-
-    for turn in range(FIRST_ROUNDS):
-        tiles = _tiles(postings.where(F.col("rank") == turn).join(own, "id"))
-        tiled = tiles.join(own, "id").join(whole, "id").repartition("tile").sortWithinPartitions("tile")
-        links = store(spark, links.unionByName(tiled.mapInArrow(_link_tiles(percent), "a long, b long")), "near-links")
-        own = grouped(links)
-    tiles = _tiles(postings.join(own, "id"))
-    tiled = tiles.join(own, "id").join(sets.select("id", "n", "bits"), "id").repartition("tile").sortWithinPartitions("tile")
-    pairs = tiled.mapInArrow(_pair_tiles(percent), "a long, b long").distinct()
-    pairs = pairs.join(whole.select(F.col("id").alias("a"), F.col("members").alias("x")), "a").join(
-        whole.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
-                    for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    links = store(spark, links.unionByName(pairs.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")), "near-links")
-    own = grouped(links)
-    named = rows.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id")).join(own, "id", "left").select(
-        "digest", F.coalesce("component", "id").alias("component"))
-    return rows.join(named, "digest", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce(F.when(F.col("n") > 0, F.col("component")), "id").alias("component_id"))
+                ["id", "n", "node", "prefix", "bits"])
+
+    # Documents with equal sets are one node from here on.
+    rows = store(spark, docs.mapInArrow(describe, "id long, n long, node long, prefix array<long>, bits binary"), "shingle-sets")
+    filled = rows.where("n > 0 and id is not null")
+    listed = filled.select("node", F.explode("prefix").alias("member")).repartition("member").dropDuplicates(["member", "node"])
+    postings = store(spark, listed.withColumn("docs", F.count("*").over(Window.partitionBy("member"))).where("docs > 1").drop("docs"), "shingle-postings")
+    nodes = filled.select("node", "n", "bits").dropDuplicates(["node"])
+    links, own = None, postings.select("*", F.col("node").alias("component"))
+    for nearest in (True, False):
+        tiled = _tiles(own).join(nodes, "node")
+        if links is None:
+            tiled = tiled.withColumn("component", F.col("node"))
+        else:
+            tiled = tiled.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        tiled = tiled.repartition("tile").sortWithinPartitions("tile")
+        pairs = tiled.mapInArrow(_pair_tiles(percent, nearest), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = _verified(pairs, filled.select("node", "id"), docs, words, percent)
+        links = store(spark, found if links is None else links.unionByName(found), "near-links")
+        named = store(spark, components(links).withColumnRenamed("id", "node"), "near-components")
+        own = postings.join(named, "node", "left").select("node", "member", F.coalesce("component", "node").alias("component"))
+    grouped = rows.select("id", "n", "node").join(named, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component"))
+    least = grouped.where("n > 0").groupBy("component").agg(F.min("id").alias("least"))
+    return grouped.join(least, "component", "left").select("id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
