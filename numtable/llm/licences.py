@@ -98,8 +98,8 @@ class NoticeClassifier:
 def fit(docs: DataFrame, text: str = "text", unknown: int = UNKNOWN) -> NoticeClassifier:
     """Train on the templates and on one paragraph of each of ``unknown`` texts without the word stem "licen"."""
     plain = docs.select(body(text).alias("t")).where(~F.lower("t").contains("licen") & (F.length("t") > 0))
-    rows = plain.orderBy(F.xxhash64("t")).select(F.substring_index("t", "\n", 1).alias("t")).limit(unknown).collect()
-    return NoticeClassifier([r["t"][:2_000] for r in rows])
+    first = plain.select(F.xxhash64("t").alias("order"), F.substring(F.substring_index("t", "\n", 1), 1, 2_000).alias("t"))
+    return NoticeClassifier([r["t"] for r in first.orderBy("order", "t").limit(unknown).collect()])
 
 
 def find_licences(docs: DataFrame, classifier: NoticeClassifier, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -177,6 +177,8 @@ def drop_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str = "
                                            pa.array(np.minimum(at, half) + np.minimum(len(x) - at - half, half) >= half)], ["doc", "at", "gram", "around", "full"])
 
     found = store(spark, docs.mapInArrow(find, "doc long, at long, gram long, around long, full boolean"), "anchors")
+    common = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    found = store(spark, found.join(common, "gram"), "repeated-anchors")
     kinds = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one"), F.first("full").alias("full"))
     kinds = store(spark, kinds, "anchor-surroundings")
     repeated = found.join(kinds.where("n > 1 and full").select("gram", "around"), ["gram", "around"]).select(
