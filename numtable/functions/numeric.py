@@ -95,7 +95,7 @@ def round_half_away(col: ColumnOrName, decimals: int = 0) -> Column:
     c = nan_to_null(col)
     factor = 10.0 ** decimals
     scaled = c * F.lit(factor)
-    rounded = F.signum(scaled) * F.floor(F.abs(scaled) + F.lit(0.5))
+    rounded = F.round(scaled, 0)
     if decimals >= 0:
         return rounded / F.lit(factor)
     return rounded * F.lit(10.0 ** (-decimals))
@@ -126,7 +126,7 @@ def truncate_to(col: ColumnOrName, type_name: str) -> Column:
 
 # Text that reads as a finite decimal number: optional sign, digits with an
 # optional point (or a point and digits), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal_text(col: ColumnOrName) -> Column:

@@ -29,8 +29,8 @@ DENSE_SCHEMA = "singular boolean, det double, sign int, log_abs_det double, inve
 
 def _dense_one(n: int, flat) -> tuple:
     a = np.asarray(flat, dtype=float).reshape(n, n)
-    s = np.linalg.svd(a, compute_uv=False) if n else np.array([0.0])
-    if not np.all(np.isfinite(a)) or s.max() == 0 or s.min() <= SINGULAR_RTOL * s.max():
+    s = np.linalg.svd(a, compute_uv=False) if n and np.all(np.isfinite(a)) else np.array([0.0])
+    if s.max() == 0 or s.min() <= SINGULAR_RTOL * s.max():
         return True, 0.0, 0, None, None
     sign, logdet = np.linalg.slogdet(a)
     det = float(np.linalg.det(a))

@@ -111,7 +111,7 @@ def gram_lower(cells: DataFrame, shape: DataFrame, key: str = KEY) -> DataFrame:
 def square_grid(shape: DataFrame, size: str, key: str = KEY) -> DataFrame:
     """All (i, j) of a size-by-size matrix per row of ``shape``."""
     n = F.col(size).cast("bigint")
-    return shape.select(key, F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias("i"), size) \
+    return shape.where(n > 0).select(key, F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias("i"), size) \
         .select(key, "i", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias("j"))
 
 
@@ -119,7 +119,7 @@ def grid(shape: DataFrame, rows: Column, cols: Column, key: str = KEY,
          extra: Sequence[str] = ()) -> DataFrame:
     """All (i, j) of a rows-by-cols matrix per row of ``shape``."""
     zero = F.lit(0).cast("bigint")
-    return (shape.select(key, *extra, F.explode(F.sequence(zero, rows.cast("bigint") - 1)).alias("i"),
+    return (shape.where((rows > 0) & (cols > 0)).select(key, *extra, F.explode(F.sequence(zero, rows.cast("bigint") - 1)).alias("i"),
                          cols.cast("bigint").alias("_nc"))
             .select(key, *extra, "i", F.explode(F.sequence(zero, F.col("_nc") - 1)).alias("j")))
 

@@ -169,7 +169,7 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
         return _chunk_text(df, order, total, limit)
     lv = _numeric_value(df, lead)
     n_chunks = min(int(math.ceil(total / limit)), 200_000)
-    fill = F.lit(1.0 if lead.last() else 0.0)
+    fill = F.lit(1.0 if lead.last() else -1.0)
     hi = df.agg(F.max(F.abs(lv))).first()[0] or 0.0
     keyed = df.withColumn("_sortv", F.coalesce(lv, fill * F.lit(2.0 * hi + 1.0)))
     probs = [k / n_chunks for k in range(1, n_chunks)]
@@ -263,11 +263,20 @@ def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFra
         incl = running(cnt, [], [*by, "_src_chunk"], {"_incl": ("sum", "_cnt")})
         offsets = incl.select(F.col("_src_chunk").alias("_chunk"), *by,
                               (F.col("_incl") - F.col("_cnt")).alias("_off"))
-    out = local.join(offsets.select("_chunk", *by, "_off"), ["_chunk", *by])
+    out = _join_groups(local, offsets.select("_chunk", *by, "_off"), ["_chunk", *by])
     return out.withColumn(pos, (F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop(
         "_rn", "_off", "_chunk")
 
 
+def _join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach one summary row to each row of its group; NULL keys form a group too."""
+    named = summaries.select(*[F.col(k).alias(f"_key_{k}") if k in keys else F.col(k) for k in summaries.columns])
+    same = F.lit(True)
+    for k in keys:
+        same &= rows[k].eqNullSafe(named[f"_key_{k}"])
+    return rows.join(named, same).drop(*[f"_key_{k}" for k in keys])
+
+
 def running(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
             aggs: dict[str, tuple[str, str]], rows_per_chunk: int | None = None,
             total: int | None = None) -> DataFrame:
@@ -297,7 +306,7 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
         f = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}[fn]
         carry = carry.withColumn(f"_p_{name}", f(F.col(f"_t_{name}")).over(prior))
     carry = carry.select("_chunk", *by, *[f"_p_{n}" for n in aggs])
-    out = out.join(carry, ["_chunk", *by])
+    out = _join_groups(out, carry, ["_chunk", *by])
     for name, (fn, _) in aggs.items():
         p, l = F.col(f"_p_{name}"), F.col(name)
         if fn in ("sum", "count"):
@@ -454,7 +463,7 @@ def ewm(df: DataFrame, by: Sequence[str], order: Sequence[str | Key], value: str
                                              names=["_chunk", *by, "_carry"])
 
     carries = ordered.mapInArrow(chain, sum_schema)
-    joined = loc.join(carries, ["_chunk", *by])
+    joined = _join_groups(loc, carries, ["_chunk", *by])
     y = F.when(F.col("_carry").isNull(), F.col("_init")).otherwise(
         F.col("_zero") + F.pow(F.lit(d), F.col("_j")) * F.col("_carry"))
     return joined.withColumn(out, y).drop("_zero", "_init", "_j", "_carry", "_chunk")

@@ -27,12 +27,14 @@ def _require(df: DataFrame, names: Sequence[str]) -> None:
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pick and reorder columns by exact name."""
     _require(df, names)
+    if len(set(names)) < len(names):
+        raise ValueError("a column is named twice")
     return df.select(*[F.col(f"`{n}`") for n in names])
 
 
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
     _require(df, [old])
-    if new != old and new.lower() in {c.lower() for c in df.columns}:
+    if new.lower() in {c.lower() for c in df.columns if c != old}:
         raise ValueError(f"column {new!r} already exists")
     return df.withColumnRenamed(old, new)
 
