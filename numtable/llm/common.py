@@ -14,6 +14,9 @@ from numtable.session import read_table
 
 __all__ = ["body", "read_table", "slices", "store", "words_in"]
 
+#: Spark's setting for removing shuffle files as soon as a query has run.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: A word: a run of anything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,6 +37,7 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
     This cuts the lineage: a lost executor costs a re-read, and later steps see
     the same rows however often they run.  The folder is the session's
     checkpoint folder; sessions that name none get one below the warehouse.
+    The shuffle files behind the table go once it is written.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -41,7 +45,12 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
         spark.sparkContext.setCheckpointDir(root)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("error")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
