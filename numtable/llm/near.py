@@ -9,8 +9,7 @@ the bound are intersected exactly.
 
 The first round checks one partner for each document of a tile, the one with
 the most similar bitmap.  That joins nearly all copies, with few pairs even in
-very large groups.  Bitmaps that grow with the sets sift the pairs before whole
-sets are fetched.  The second round checks every pair that sizes and bitmaps
+very large groups.  The second round checks every pair that sizes and bitmaps
 allow between documents of different components, so no such link is missed.
 """
 
@@ -28,8 +27,8 @@ from numtable.llm.common import body, read_table, slices, store
 from numtable.llm.components import components
 from numtable.llm.words import run_hashes, word_hashes
 
-#: 64-bit words of a bitmap, and documents in a tile before it is cut into blocks.
-BITMAP, TILE = 16, 2_000
+#: 64-bit words of the shortest bitmap, how often longer sets may double it, and documents in a tile before it is cut into blocks.
+BITMAP, DOUBLED, TILE = 16, 4, 2_000
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -38,29 +37,19 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(n, len(words)))) if len(words) else words
 
 
-def bitmap(members: np.ndarray, words: int = BITMAP) -> np.ndarray:
-    """Each member flips one bit, so bits that differ are at most the members that differ."""
-    counts = np.bincount((members >> np.uint64(7)).astype(np.int64) % (words * 64), minlength=words * 64)
-    return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
-
-
-def wide_bitmap(members: np.ndarray) -> np.ndarray:
-    """A bitmap of at least four bits a member; its length is BITMAP times a power of two."""
-    return bitmap(members, BITMAP << (len(members) // (BITMAP * 16)).bit_length())
-
-
-def _apart(a: bytes, b: bytes) -> int:
-    """Bits that differ between two bitmaps; the longer one is folded to the length of the other."""
-    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
-    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum(dtype=np.int64))
+def bitmap(members: np.ndarray) -> np.ndarray:
+    """Each member flips one bit, so bits that differ are at most the members that differ.
 
+    A set has at least half a bit a member, as long as the bitmap may double.
+    """
+    bits = BITMAP * 64 << min((len(members) // (BITMAP * 128)).bit_length(), DOUBLED)
+    counts = np.bincount((members >> np.uint64(7)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
 
-def _allowed(both: np.ndarray | int, apart: np.ndarray | int, percent: int) -> np.ndarray | bool:
-    """Whether sets of ``both`` members together may link if at least ``apart`` members differ.
 
-    The overlap is at most (both - apart) / 2, and a link needs 100 * overlap >= percent * (both - overlap).
-    """
-    return (100 + percent) * (both - apart) >= 2 * percent * both
+def _folded(maps: list[bytes], words: int) -> np.ndarray:
+    """Bitmaps as rows of one length; longer ones are folded, which keeps what they promise."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, words), axis=0) for m in maps])
 
 
 def _node(members: np.ndarray) -> int:
@@ -113,15 +102,21 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _candidates(sizes: np.ndarray, maps: np.ndarray, percent: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _candidates(sizes: np.ndarray, maps: list[bytes], percent: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each document in order of size: the later ones of other components that its size band and bitmap allow, and how many bits differ."""
     ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
-    for i in range(len(sizes) - 1):
-        later = i + 1 + np.flatnonzero(own[i + 1: ends[i]] != own[i])
-        apart = np.bitwise_count(maps[later] ^ maps[i]).sum(axis=1, dtype=np.int64)
-        close = _allowed(sizes[later] + sizes[i], apart, percent)
-        if close.any():
-            yield i, later[close], apart[close]
+    widths = np.array([len(m) // 8 for m in maps])  # ascending, as the sizes are
+    for width in np.unique(widths):
+        start, stop = np.searchsorted(widths, [width, width + 1])
+        level = _folded(maps[start: ends[stop - 1]], width)
+        for i in range(start, stop):
+            later = i + 1 + np.flatnonzero(own[i + 1: ends[i]] != own[i])
+            apart = np.bitwise_count(level[later - start] ^ level[i - start]).sum(axis=1, dtype=np.int64)
+            both = sizes[later] + sizes[i]
+            # overlap <= (both - apart) / 2, and a link needs 100 * overlap >= percent * (both - overlap)
+            close = (100 + percent) * (both - apart) >= 2 * percent * both
+            if close.any():
+                yield i, later[close], apart[close]
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -135,9 +130,8 @@ def _pair_tiles(percent: int, nearest: bool) -> Callable[[Iterator[pa.RecordBatc
         for tile in _groups(batches, "tile"):
             tile = tile.sort_by([("n", "ascending"), ("node", "ascending")])
             nodes, own = tile.column("node").to_numpy(), tile.column("component").to_numpy()
-            maps = np.frombuffer(b"".join(tile.column("bits").to_pylist()), np.uint64).reshape(-1, BITMAP)
             best = np.full((2, len(nodes)), 1 << 20)  # distance and place of the closest partner
-            for i, later, apart in _candidates(tile.column("n").to_numpy(), maps, percent, own):
+            for i, later, apart in _candidates(tile.column("n").to_numpy(), tile.column("bits").to_pylist(), percent, own):
                 if not nearest:
                     yield pa.record_batch([pa.array(np.full(len(later), nodes[i])), pa.array(nodes[later])], ["a", "b"])
                     continue
@@ -173,12 +167,6 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, pe
             found = [shingles(x, words) for x in batch.column("text").to_pylist()]
             yield pa.record_batch([pa.array(list(map(_node, found)), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["node", "members"])
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both, x, y = (batch.column(name).to_pylist() for name in ("both", "x", "y"))
-            good = [_allowed(n, _apart(i, j), percent) for n, i, j in zip(both, x, y, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
@@ -186,10 +174,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, pe
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     spark = docs.sparkSession
-    sets = rows.select("node", "n", "wide").dropDuplicates(["node"])
-    sized = pairs.join(sets.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("wide").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("wide").alias("y")), "b")
-    pairs = store(spark, sized.select("a", "b", (F.col("na") + F.col("nb")).alias("both"), "x", "y").mapInArrow(sift, "a long, b long"), "near-pairs")
+    pairs = store(spark, pairs, "near-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = store(spark, rows.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "near-ids")
     # Up to a million ids (8 MB) go to the texts; more meet them in a shuffle.
@@ -220,12 +205,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
             yield pa.record_batch([
                 batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(list(map(_node, sets)), pa.int64()),
-                pa.ListArray.from_arrays(ends, np.concatenate(first).view(np.int64)), pa.array([bitmap(s).tobytes() for s in sets], pa.binary()),
-                pa.array([wide_bitmap(s).tobytes() for s in sets], pa.binary())],
-                ["id", "n", "node", "prefix", "bits", "wide"])
+                pa.ListArray.from_arrays(ends, np.concatenate(first).view(np.int64)), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
+                ["id", "n", "node", "prefix", "bits"])
 
     # Documents with equal sets are one node from here on.
-    rows = store(spark, docs.mapInArrow(describe, "id long, n long, node long, prefix array<long>, bits binary, wide binary"), "shingle-sets")
+    rows = store(spark, docs.mapInArrow(describe, "id long, n long, node long, prefix array<long>, bits binary"), "shingle-sets")
     filled = rows.where("n > 0 and id is not null")
     listed = filled.select("node", F.explode("prefix").alias("member")).repartition("member").dropDuplicates(["member", "node"])
     postings = store(spark, listed.withColumn("docs", F.count("*").over(Window.partitionBy("member"))).where("docs > 1").drop("docs"), "shingle-postings")
@@ -239,7 +223,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             tiled = tiled.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
         tiled = tiled.repartition("tile").sortWithinPartitions("tile")
         pairs = tiled.mapInArrow(_pair_tiles(percent, nearest), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _verified(pairs, filled, docs, words, percent)
+        found = _verified(pairs, filled.select("node", "id"), docs, words, percent)
         links = store(spark, found if links is None else links.unionByName(found), "near-links")
         named = store(spark, components(links).withColumnRenamed("id", "node"), "near-components")
         own = postings.join(named, "node", "left").select("node", "member", F.coalesce("component", "node").alias("component"))
