@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -97,6 +98,16 @@ class Vocabulary:
         return cls(sorted(ranks, key=ranks.get), left, right, merged)
 
 
+def _name(text: str) -> str:
+    """Cache key of a piece of text: without the space that it begins with, or with one added at the end."""
+    return text[1:] if text.startswith(" ") and " " not in text[1:] else text + " "
+
+
+def _spelled(name: str) -> str:
+    """The text with that cache key."""
+    return name[:-1] if name.endswith(" ") else " " + name
+
+
 class Coder:
     """Encoder and decoder of one task, with its DuckDB connection and cache."""
 
@@ -143,34 +154,37 @@ class Coder:
         return out
 
     def _learn(self, units: set[str]) -> None:
-        """Add the ids of new text units to the cache."""
-        cut = {u: self.split(u) for u in units}
-        ids: dict[str, bytes] = {}
+        """Add the ids of new text units, and of the pieces that they consist of, to the cache."""
+        cut = {u: list(map(_name, self.split(_spelled(u)))) for u in units}
+        known, older = self.units, self.older
         short, long = [], []
-        for piece in {p for pieces in cut.values() for p in pieces}:
-            data = piece.encode()
-            if (rank := self.ranks.get(data)) is not None:
-                ids[piece] = rank.to_bytes(4, "little")
+        for name in set(chain.from_iterable(cut.values())).difference(known):
+            data = _spelled(name).encode()
+            if name in older:
+                known[name] = older[name]
+            elif (rank := self.ranks.get(data)) is not None:
+                known[name] = rank.to_bytes(4, "little")
             else:
-                (long if len(data) > LONG_WORD else short).append(piece)
+                (long if len(data) > LONG_WORD else short).append((name, data))
         for i in range(0, len(short), 50_000):
-            part = short[i:i + 50_000]
-            ids.update(zip(part, self._contract([p.encode() for p in part]), strict=True))
-        for piece in long:
-            ids[piece] = self._contract([piece.encode()])[0]
+            names, words = zip(*short[i:i + 50_000], strict=True)
+            known.update(zip(names, self._contract(list(words)), strict=True))
+        for name, word in long:
+            known[name] = self._contract([word])[0]
         for unit, pieces in cut.items():
-            self.units[unit] = b"".join([ids[p] for p in pieces])
+            known[unit] = b"".join([known[p] for p in pieces])
 
     def _cut(self, text: str) -> list[str]:
-        """Units that the split pattern treats apart: the text before each single space.
+        """Names of the units that the split pattern treats apart: the text before each single space.
 
         A piece may begin with a space but never crosses one, except within a longer
-        run of white space around it; such texts are one unit.
+        run of white space around it; such texts are cut into their pieces.
         """
         if self.uneven(text):
-            return self.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+            return list(map(_name, self.split(text)))
+        units = text.split(" ")
+        units[0] += " "
+        return units
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -178,10 +192,11 @@ class Coder:
         if len(self.units) > CACHED_UNITS // 2:
             self.units, self.older = {}, self.units
         known, older = self.units, self.older
-        new = {u for units in cut for u in units if u not in known}
-        known.update((u, older[u]) for u in new if u in older)
-        self._learn({u for u in new if u not in known})
-        return [b"".join([known[u] for u in units]) for units in cut]
+        new = set(chain.from_iterable(cut)).difference(known)
+        again = new.intersection(older)
+        known.update((u, older[u]) for u in again)
+        self._learn(new - again)
+        return [b"".join(map(known.__getitem__, units)) for units in cut]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each row of token ids stands for."""
