@@ -207,6 +207,7 @@ def drop_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str = "
     parts = max(8, kinds.count() // 20_000)
     near = texts.mapInArrow(surroundings, "doc long, at long, gram long, before binary, after binary").repartition(parts, "gram")
     spans = repeated.unionByName(near.mapInArrow(compare, "doc long, start long, end long"))
+    spans = store(spark, spans, "repeated-spans")  # frees the surroundings before whole texts are shuffled
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))  # a few for every ``length`` bytes of a text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
