@@ -32,8 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Words of at most this many bytes are contracted together; longer ones go one by one.
 LONG_WORD = 512
-#: Encoded text units kept per Python worker; the ones unused for longest go first.
-CACHED_UNITS = 800_000
+#: Encoded pieces kept per Python worker; the ones unused for longest go first.
+CACHED_PIECES = 400_000
+#: Bytes of text or ids coded at once, and memory of a worker's DuckDB connection.
+BATCH, MEMORY = 2 << 20, "256MB"
 
 # One contraction per word and step: the leftmost pair of lowest rank.  A row's key k is
 # word * 2^20 + byte position, nk the key of the next token; rows of finished words come out not live.
@@ -72,9 +74,10 @@ with recursive step(k, tok, nk) using key (k) as (
 select tok from step where tok >= 0 order by k
 """
 
+# The connection has one thread, so the aggregate meets the pieces in the order of the inner query.
 DECODE_SQL = """
-select doc, string_agg(piece, '' order by pos) as text
-from ids join vocabulary using (tok) group by doc order by doc
+select doc, string_agg(piece, '') as text
+from (select doc, piece from ids join vocabulary using (tok) order by pos) group by doc
 """
 
 
@@ -98,16 +101,6 @@ class Vocabulary:
         return cls(sorted(ranks, key=ranks.get), left, right, merged)
 
 
-def _name(text: str) -> str:
-    """Cache key of a piece of text: without the space that it begins with, or with one added at the end."""
-    return text[1:] if text.startswith(" ") and " " not in text[1:] else text + " "
-
-
-def _spelled(name: str) -> str:
-    """The text with that cache key."""
-    return name[:-1] if name.endswith(" ") else " " + name
-
-
 class Coder:
     """Encoder and decoder of one task, with its DuckDB connection and cache."""
 
@@ -116,10 +109,9 @@ class Coder:
         self.ranks = {t: i for i, t in enumerate(v.tokens)}
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.split = regex.compile(pattern).findall
-        self.uneven = regex.compile(r"\s \s").search
-        self.units: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
         lowest = np.full(len(v.tokens), np.iinfo(np.int32).max, np.int32)  # of the pairs that a token is part of
         np.minimum.at(lowest, v.left, v.merged)
         np.minimum.at(lowest, v.right, v.merged)
@@ -153,50 +145,31 @@ class Coder:
             start = end
         return out
 
-    def _learn(self, units: set[str]) -> None:
-        """Add the ids of new text units, and of the pieces that they consist of, to the cache."""
-        cut = {u: list(map(_name, self.split(_spelled(u)))) for u in units}
-        known, older = self.units, self.older
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the ids of new pieces of text to the cache."""
         short, long = [], []
-        for name in set(chain.from_iterable(cut.values())).difference(known):
-            data = _spelled(name).encode()
-            if name in older:
-                known[name] = older[name]
-            elif (rank := self.ranks.get(data)) is not None:
-                known[name] = rank.to_bytes(4, "little")
+        for piece in pieces:
+            data = piece.encode()
+            if (rank := self.ranks.get(data)) is not None:
+                self.pieces[piece] = rank.to_bytes(4, "little")
             else:
-                (long if len(data) > LONG_WORD else short).append((name, data))
-        for i in range(0, len(short), 50_000):
-            names, words = zip(*short[i:i + 50_000], strict=True)
-            known.update(zip(names, self._contract(list(words)), strict=True))
-        for name, word in long:
-            known[name] = self._contract([word])[0]
-        for unit, pieces in cut.items():
-            known[unit] = b"".join([known[p] for p in pieces])
-
-    def _cut(self, text: str) -> list[str]:
-        """Names of the units that the split pattern treats apart: the text before each single space.
-
-        A piece may begin with a space but never crosses one, except within a longer
-        run of white space around it; such texts are cut into their pieces.
-        """
-        if self.uneven(text):
-            return list(map(_name, self.split(text)))
-        units = text.split(" ")
-        units[0] += " "
-        return units
+                (long if len(data) > LONG_WORD else short).append((piece, data))
+        for i in range(0, len(short), 20_000):
+            names, words = zip(*short[i:i + 20_000], strict=True)
+            self.pieces.update(zip(names, self._contract(list(words)), strict=True))
+        for piece, word in long:
+            self.pieces[piece] = self._contract([word])[0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self._cut(t) for t in texts]
-        if len(self.units) > CACHED_UNITS // 2:
-            self.units, self.older = {}, self.units
-        known, older = self.units, self.older
-        new = set(chain.from_iterable(cut)).difference(known)
-        again = new.intersection(older)
-        known.update((u, older[u]) for u in again)
+        cut = list(map(self.split, texts))
+        if len(self.pieces) > CACHED_PIECES // 2:
+            self.pieces, self.older = {}, self.pieces
+        new = set(chain.from_iterable(cut)).difference(self.pieces)
+        again = new.intersection(self.older)
+        self.pieces.update((p, self.older[p]) for p in again)
         self._learn(new - again)
-        return [b"".join(map(known.__getitem__, units)) for units in cut]
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each row of token ids stands for."""
@@ -226,7 +199,7 @@ def _apply(rows: DataFrame, vocabulary: Vocabulary, pattern: str, work: Callable
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(key, shared, pattern)
-        for batch in slices(batches, column):
+        for batch in slices(batches, column, BATCH):
             yield work(coder, batch)
 
     return rows.mapInArrow(run, schema)
