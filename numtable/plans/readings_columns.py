@@ -39,7 +39,8 @@ select reading_id, series_id, obs_ts, a level,
 
 def masked_filter(spark: SparkSession, base: str) -> DataFrame:
     """Readings with a > 60 and b <= a; comparisons with NULL or NaN are false."""
-    keep = compare("a", ">", 60.0) & compare("b", "<=", "a")
+    # The plain comparison keeps NaN, which the mask then drops; it alone reaches the Parquet scan.
+    keep = (F.col("a") > 60.0) & compare("a", ">", 60.0) & compare("b", "<=", "a")
     return distinct(spark, base, READINGS, ["reading_id", "a", "b"], where=keep).select("reading_id", "a", "b")
 
 

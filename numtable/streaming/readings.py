@@ -72,8 +72,8 @@ def write_updates(agg: DataFrame, updates: str, checkpoint: str,
     """Write each micro-batch's updated groups to ``updates/batch_id=N/attempt=...``.
 
     A micro-batch replayed after a failure writes the same rows to a new
-    attempt folder; readers take one attempt per batch, so the log never
-    counts a batch twice and nothing is deleted.
+    attempt folder; readers take one complete attempt per batch, so the log
+    never counts a batch twice and nothing is deleted.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("error").parquet(f"{updates}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
@@ -93,11 +93,17 @@ def write_final(agg: DataFrame, target: str, checkpoint: str, available_now: boo
     return _run(w.option("path", target), available_now)
 
 
+def _complete_attempts(spark: SparkSession, updates: str) -> list[str]:
+    """One folder for each micro-batch of the log: an attempt whose write has ended."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{updates}/batch_id=*/attempt=*/_SUCCESS")
+    files = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    attempts = sorted(f.getPath().getParent().toString() for f in files)
+    return list({a.rsplit("/", 1)[0]: a for a in attempts}.values())
+
+
 def latest_per_key(spark: SparkSession, updates: str, keys: Sequence[str]) -> DataFrame:
     """The current value of every group: its row from the latest batch that updated it."""
-    log = spark.read.parquet(updates)
-    chosen = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    log = log.join(chosen, ["batch_id", "attempt"], "left_semi")
+    log = spark.read.option("basePath", updates).parquet(*_complete_attempts(spark, updates))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id", "attempt")
 

@@ -12,6 +12,8 @@ from numtable.operators import clustering, features, linalg, metrics, stats
 from numtable.operators import matrix as mx
 from numtable.operators import order as od
 from numtable.operators import sampling
+from numtable.plans import readings_columns
+from numtable.streaming.readings import latest_per_key
 
 
 def series(spark, values, name="x"):
@@ -252,3 +254,17 @@ def test_global_positions_when_no_group_needs_splitting(spark):
     df = spark.range(1000).select((F.col("id") % 40).alias("g"), F.col("id").alias("k"))
     got = od.positions(df, ["k"], by=["g"], pos="p", scope="global", rows_per_chunk=100)
     assert [r.p for r in got.orderBy("g", "k").select("p").collect()] == list(range(1000))
+
+
+def test_masked_filter_reaches_the_scan(spark, small_dir):
+    plan = readings_columns.masked_filter(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(a,60.0)" in plan
+
+
+def test_update_log_skips_unfinished_attempts(spark, tmp_path):
+    schema = "k int, n int"
+    spark.createDataFrame([(1, 1), (2, 1)], schema).write.parquet(f"{tmp_path}/batch_id=0/attempt=a1")
+    spark.createDataFrame([(1, 2)], schema).write.parquet(f"{tmp_path}/batch_id=1/attempt=a1")
+    spark.createDataFrame([(1, 9), (2, 9)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{tmp_path}/batch_id=1/attempt=a2")  # made up: a write that was cut off
+    assert {tuple(r) for r in latest_per_key(spark, str(tmp_path), ["k"]).collect()} == {(1, 2), (2, 1)}
