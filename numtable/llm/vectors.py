@@ -85,6 +85,19 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(values), np.float64).reshape(len(values), -1)
 
 
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` names the smallest member of each one's group; the same after also linking each ``a`` with its ``b``."""
+    root = root.copy()
+    a, b = root[a], root[b]
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))  # only roots move, so whole groups move with them
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root
+
+
 def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks: per linked vector, the number of vectors it links with and one vector of its component."""
     for batch in batches:
@@ -108,11 +121,7 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
                     p, q = p[good], q[good]
                     np.add.at(n[0], p, copies[1][q])
                     np.add.at(n[0] if same else n[1], q, copies[0][p])
-                    while (root[p] != root[q + shift]).any():  # the smaller root of each link spreads to both ends
-                        low = np.minimum(root[p], root[q + shift])
-                        for ends in (root[p], root[q + shift], p, q + shift):
-                            np.minimum.at(root, ends, low)
-                        root = root[root]
+                    root = _merge(root, p, q + shift)
             both = ids[0] if same else np.concatenate(ids)
             total = n[0] if same else np.concatenate(n)
             hit = total > 0

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -164,6 +165,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert {found[i]["component_id"] for i in (3, 10, 11, 12, 13, 20, 21)} == {3}
 
 
+def test_chains_across_a_block_stay_whole():
+    """150 chains of 12 vectors, each linked with the next only, whose members lie anywhere in the block."""
+    turn, order = 0.4 * np.arange(12), np.random.default_rng(3).permutation(1800).reshape(150, 12)
+    x = np.zeros((1800, 300))
+    for chain, ids in enumerate(order):
+        x[ids, 2 * chain], x[ids, 2 * chain + 1] = np.cos(turn), np.sin(turn)
+    ids, copies = np.arange(1800).tobytes(), np.ones(1800, np.int64).tobytes()
+    block = {"a": 0, "b": 0} | {f"{k}_{side}": v for side in "ab" for k, v in (("ids", ids), ("copies", copies), ("v", x.tobytes()))}
+    found = next(vectors._compare(iter([pa.RecordBatch.from_pylist([block])]), 0.9)).to_pydict()
+    assert found["id"] == list(range(1800))
+    for ids in order.tolist():
+        assert [found["n"][i] for i in ids] == [1, *[2] * 10, 1]
+        assert {found["other"][i] for i in ids} == {min(ids)}
+
+
 def test_toxicity_on_held_out_labels(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     truth = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{mid_dir}/labels.parquet").collect()}
