@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from numtable.llm.common import body, read_table, slices, store
 from numtable.llm.words import mix, word_hashes
 
-#: Bytes of text in a block; share of all tokens from which a word counts as frequent, which bounds
-#: the frequent words to 10,000; one in HELD_OUT learning documents is held out to learn the weights.
-BLOCK, FREQUENT, HELD_OUT = 16 << 20, 1e-4, 10
+#: Bytes of text in a block; one in HELD_OUT learning documents is held out to learn the weights.
+BLOCK, HELD_OUT = 16 << 20, 10
 _END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds white space
 
 
@@ -38,17 +37,16 @@ def _per_token(batch: pa.RecordBatch, name: str, ends: np.ndarray) -> np.ndarray
     return np.repeat(batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64), np.diff(ends, prepend=0))
 
 
-def _bigrams(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the tokens that are frequent and follow a frequent word or the start, and a key for each such pair."""
-    known = np.isin(tokens, frequent)
-    before = np.concatenate([[_END], tokens[:-1]])  # a text starts after the end of another
-    at = np.flatnonzero(known & np.concatenate([[True], known[:-1]]))
-    return at, mix(mix(before[at]) + tokens[at])
+def _bigrams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the one before, and a key for the pair; a text starts after the end of another."""
+    before = np.concatenate([[_END], tokens[:-1]])
+    return before, mix(mix(before) + tokens)
 
 
-def _count(keys: np.ndarray, learn: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    names, inverse = np.unique(keys, return_inverse=True)
-    return names, np.bincount(inverse, learn, len(names)).astype(np.int64), np.bincount(inverse, learn * held, len(names)).astype(np.int64)
+def _count(keys: np.ndarray, learn: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, a place of each, and how often they occur in learning and in held-out documents."""
+    names, place, inverse = np.unique(keys, return_index=True, return_inverse=True)
+    return names, place, np.bincount(inverse, learn, len(names)).astype(np.int64), np.bincount(inverse, learn * held, len(names)).astype(np.int64)
 
 
 def _em(seen: np.ndarray, first: np.ndarray, second: np.ndarray) -> float:
@@ -82,7 +80,7 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_batch(batch)
             tokens, ends = _tokens(batch)
-            words, n, held = _count(tokens, _per_token(batch, "learn", ends), _per_token(batch, "held", ends))
+            words, _, n, held = _count(tokens, _per_token(batch, "learn", ends), _per_token(batch, "held", ends))
             data = sink.getvalue().to_pybytes()
             yield pa.record_batch([pa.array([xxhash.xxh3_64_intdigest(data) - (1 << 63)]), pa.array([data], pa.binary()),
                                    pa.array([words.view(np.int64)]), pa.array([n]), pa.array([held])], ["block", "data", "word", "n", "held"])
@@ -92,34 +90,33 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
     words = store(spark, listed.groupBy("word").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "word-counts")
     total, distinct, held_total = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("int")), F.sum("held")).first()
     total, distinct, held_total = total or 0, distinct or 0, held_total or 0
-    often = words.where(F.col("n") >= max(2, FREQUENT * total)).toArrow()
-    order = np.argsort(often.column("word").to_numpy().view(np.uint64))
-    frequent = often.column("word").to_numpy().view(np.uint64)[order]
-    often_n, often_held = (often.column(c).to_numpy()[order] for c in ("n", "held"))
-    shared = spark.sparkContext.broadcast(frequent)
+    kept = max(total - held_total, 1)
 
     def unpack(data: bytes) -> pa.RecordBatch:
         return pa.ipc.open_stream(data).read_next_batch()
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, data in zip(batch.column("block").to_pylist(), batch.column("data").to_pylist(), strict=True):
-                rows = unpack(data)
-                tokens, ends = _tokens(rows)
-                at, keys = _bigrams(tokens, shared.value)
-                found, place = np.unique(keys, return_index=True)
-                _, n, held = _count(keys, _per_token(rows, "learn", ends)[at], _per_token(rows, "held", ends)[at])
-                before = np.concatenate([[_END], tokens[:-1]])[at[place]]
-                yield pa.record_batch([pa.array(np.full(len(found), block)), pa.array(found.view(np.int64)), pa.array(n), pa.array(held),
-                                       pa.array(np.searchsorted(shared.value, before)), pa.array(np.searchsorted(shared.value, tokens[at[place]]))],
-                                      ["block", "pair", "n", "held", "before", "word"])
-
-    bigrams = store(spark, blocks.select("block", "data").mapInArrow(pairs, "block long, pair long, n long, held long, before long, word long"), "bigrams")
-    counts = bigrams.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("held").alias("held"), F.min("before").alias("before"), F.min("word").alias("word"))
-    counts = store(spark, counts, "bigram-counts")
+    def pairs(known: pa.Table, data: pa.Table) -> pa.Table:
+        rows = unpack(data.column("data")[0].as_py())
+        tokens, ends = _tokens(rows)
+        before, keys = _bigrams(tokens)
+        found, place, n, held = _count(keys, _per_token(rows, "learn", ends), _per_token(rows, "held", ends))
+        names = known.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(names)
+        first, second = (order[np.searchsorted(names[order], x[place])] for x in (before, tokens))
+        all_n, rest = known.column("n").to_numpy(), known.column("n").to_numpy() - known.column("held").to_numpy()
+        return pa.table({"block": np.full(len(found), known.column("block")[0].as_py()), "pair": found.view(np.int64), "n": n, "held": held,
+                         "before": all_n[first], "word": all_n[second],
+                         "before_rest": pa.array(rest[first], mask=held == 0), "word_rest": pa.array(rest[second], mask=held == 0)})
+
+    # Each pair carries the counts of its two words, also those without the held-out documents where the pair is held out.
+    known = listed.select("block", "word").join(words, "word").select("block", "word", "n", "held")
+    packed = blocks.select(F.col("block").alias("of"), "data")
+    bigrams = store(spark, known.groupBy("block").cogroup(packed.groupBy("of")).applyInArrow(
+        pairs, "block long, pair long, n long, held long, before long, word long, before_rest long, word_rest long"), "bigrams")
+    counts = store(spark, bigrams.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("held").alias("held"), F.max("before_rest").alias("before"),
+                                                      F.max("word_rest").alias("word")), "bigram-counts")
 
     # Held-out words: c(w)/N against 1/(V+1), gathered by count.
-    kept = max(total - held_total, 1)
     seen = words.where("held > 0").groupBy((F.col("n") - F.col("held")).alias("rest")).agg(F.sum("held").alias("seen")).toArrow().to_pandas()
     word_weight = _em(seen["seen"].to_numpy(), seen["rest"].to_numpy() / kept, np.full(len(seen), 1 / (distinct + 1)))
 
@@ -127,18 +124,15 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
     def estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, held, before, word = (batch.column(c).to_numpy() for c in ("n", "held", "before", "word"))
-            context = np.maximum(often_n[before] - often_held[before], 1)
-            alone = word_weight * (often_n[word] - often_held[word]) / kept + (1 - word_weight) / (distinct + 1)
-            ratio = np.where(n > held, np.round(8 * np.log2(np.maximum((n - held) / context / alone, 1e-12))), -999)
-            yield pa.record_batch([pa.array(np.log2(often_n[before].clip(1)).astype(np.int64)), pa.array(ratio.astype(np.int64)), pa.array(held)], ["bucket", "ratio", "seen"])
-
-    ratios = counts.where("held > 0").mapInArrow(estimates, "bucket long, ratio long, seen long").groupBy("bucket", "ratio").agg(F.sum("seen").alias("seen")).toArrow().to_pandas()
-    contexts = np.bincount(np.log2(often_n.clip(1)).astype(np.int64), often_held, 64)
-    weights = np.zeros(64)
-    for bucket, rows in ratios.groupby("bucket"):
-        rare = max(contexts[bucket] - rows["seen"].sum(), 0)  # followed by words without bigrams
-        ratio = np.append(np.where(rows["ratio"] > -999, 2.0 ** (rows["ratio"] / 8), 0), 0)
-        weights[bucket] = _em(np.append(rows["seen"], rare), ratio, np.ones(len(ratio)))
+            alone = word_weight * word / kept + (1 - word_weight) / (distinct + 1)
+            ratio = np.where(n > held, np.round(8 * np.log2(np.maximum((n - held) / before / alone, 1e-12))), -999)
+            yield pa.record_batch([pa.array(np.log2(before).astype(np.int64)), pa.array(ratio.astype(np.int64)), pa.array(held)], ["bucket", "ratio", "seen"])
+
+    ratios = counts.where("held > 0 and before > 0").mapInArrow(estimates, "bucket long, ratio long, seen long").groupBy("bucket", "ratio").agg(F.sum("seen").alias("seen")).toArrow().to_pandas()
+    learnt = {int(bucket): _em(rows["seen"].to_numpy(), np.where(rows["ratio"] > -999, 2.0 ** (rows["ratio"] / 8), 0), np.ones(len(rows)))
+              for bucket, rows in ratios.groupby("bucket")}
+    # Frequencies that no held-out pair has take their weight from those next to them.
+    weights = np.interp(np.arange(64), list(learnt), list(learnt.values())) if learnt else np.zeros(64)
 
     def score(lookup: pa.Table, data: pa.Table) -> pa.Table:
         if not data.num_rows:
@@ -146,31 +140,20 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
                                                                 [pa.int64()] * 4 + [pa.float64()] * 2, strict=True)})
         rows = unpack(data.column("data")[0].as_py())
         tokens, ends = _tokens(rows)
-        names, n = lookup.column("key").to_numpy(), lookup.column("n").to_numpy()
-        order = np.lexsort((names, lookup.column("size").to_numpy()))
-        split = int((lookup.column("size").to_numpy() == 1).sum())
-
-        def find(keys: np.ndarray, part: np.ndarray) -> np.ndarray:
-            return n[part][np.searchsorted(names[part], keys.view(np.int64))] if len(keys) else np.empty(0, np.int64)
-
-        count = find(tokens, order[:split])
+        names = lookup.column("pair").to_numpy()
+        order = np.argsort(names)
+        at = order[np.searchsorted(names[order], _bigrams(tokens)[1].view(np.int64))]
+        pair, context, count = (lookup.column(c).to_numpy()[at] for c in ("n", "before", "word"))
         base = np.log10((count + 1) / (total + distinct + 1))
         chance = word_weight * count / max(total, 1) + (1 - word_weight) / (distinct + 1)
-        before = np.concatenate([[_END], tokens[:-1]])
-        known = np.isin(before, frequent)
-        context = np.where(known, often_n[np.searchsorted(frequent, before).clip(0, max(len(frequent) - 1, 0))], 0) if len(frequent) else np.zeros(len(tokens))
         weight = np.where(context > 0, weights[np.log2(np.maximum(context, 1)).astype(np.int64)], 0)
-        at, keys = _bigrams(tokens, frequent)
-        pair = np.zeros(len(tokens))
-        pair[at] = find(keys, order[split:])
         total_log = np.log10(weight * pair / np.maximum(context, 1) + (1 - weight) * chance)
         starts = np.concatenate([[0], ends[:-1]])
         return pa.table({"id": rows.column("id"), "learn": rows.column("learn").cast(pa.int64()), "n_tokens": ends - starts, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
                          "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(total_log, starts)})
 
-    wanted = (listed.select("block", "word").join(words.select("word", "n"), "word").select("block", F.lit(1).alias("size"), F.col("word").alias("key"), "n")
-              .unionByName(bigrams.select("block", "pair").join(counts.select("pair", "n"), "pair").select("block", F.lit(2).alias("size"), F.col("pair").alias("key"), "n")))
-    scored = wanted.groupBy("block").cogroup(blocks.select(F.col("block").alias("of"), "data").groupBy("of")).applyInArrow(
+    wanted = bigrams.select("block", "pair", "before", "word").join(counts.select("pair", "n"), "pair")
+    scored = wanted.groupBy("block").cogroup(packed.groupBy("of")).applyInArrow(
         score, "id long, learn long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 

@@ -147,6 +147,15 @@ def test_language_model_counts(docs, rows):
     assert language_model.score_texts(docs.limit(0), "true").count() == 0
 
 
+def test_language_model_knows_pairs_of_rare_words(spark):
+    """Made-up texts: each of 300 word pairs occurs 5 times among 70,000 tokens, always in the same order."""
+    around = "a b c d e f g h i j k " * 2
+    texts = [(i, f"{around}x{i % 300} y{i % 300} {around}") for i in range(1500)]
+    texts += [(10_000 + i, f"x{i} y{i}") for i in range(300)] + [(20_000 + i, f"y{i} x{i}") for i in range(300)]
+    found = {r["id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id < 10000").collect()}
+    assert all(found[10_000 + i] > found[20_000 + i] + 1 for i in range(300))
+
+
 def test_language_model_beats_unigrams_on_held_out_texts(spark, mid_dir):
     found = [r for r in language_model.text_probabilities(spark, mid_dir).collect() if r["held_out"]]
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
