@@ -1,4 +1,4 @@
-"""Merging corrected readings into a table keyed by the reading they correct.
+"""Merging corrected readings into a table keyed by the reading they correct, and into daily statistics.
 
 A correction is re-sent with a new reading_id and points at the original
 through ``corrects_id``; the original and its corrections form one entity,
@@ -8,14 +8,15 @@ coalesce(corrects_id, reading_id).  The member with the latest arrival
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numtable.plans.common import distinct
-from numtable.session import local_path, run_dir
+from numtable.functions import nan_to_null
+from numtable.operators.upkeep import GroupedTable
+from numtable.plans.common import distinct, load
+from numtable.session import complete_writes, run_dir
 
 VALUES = ["series_id", "obs_ts", "arrival_ts", "a", "b", "c", "d", "flag"]
 BROADCAST_ENTITIES = 1_000_000  # incoming batches up to this many entities have their keys broadcast
@@ -36,21 +37,15 @@ def pick_latest(rows: DataFrame) -> DataFrame:
     return best.select("reading_id", "_w.*").select(*TARGET_COLUMNS)
 
 
-def _versions(target: str) -> list[tuple[int, str]]:
+def _versions(spark: SparkSession, target: str) -> list[tuple[int, str]]:
     """Complete versions as (number, folder name), oldest first."""
-    path = local_path(target)
-    if not os.path.isdir(path):
-        return []
-    out = []
-    for name in os.listdir(path):
-        if name.startswith("version=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-            out.append((int(name.split("=", 1)[1].split("-", 1)[0]), name))
-    return sorted(out)
+    names = [path.rsplit("/", 1)[1] for path in complete_writes(spark, f"{target}/version=*")]
+    return sorted((int(name.split("=", 1)[1].split("-", 1)[0]), name) for name in names)
 
 
 def current(spark: SparkSession, target: str) -> DataFrame | None:
     """The latest complete version of the target table, or None before the first merge."""
-    v = _versions(target)
+    v = _versions(spark, target)
     return spark.read.parquet(f"{target}/{v[-1][1]}") if v else None
 
 
@@ -75,7 +70,7 @@ def merge_corrections(spark: SparkSession, target: str, readings: DataFrame) ->
         merged = untouched.unionByName(pick_latest(touched.unionByName(incoming)))
     else:
         merged = pick_latest(now.select(*TARGET_COLUMNS).unionByName(incoming))
-    versions = _versions(target)
+    versions = _versions(spark, target)
     nxt = (versions[-1][0] + 1) if versions else 1
     folder = f"{target}/version={nxt:06d}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("error").parquet(folder)
@@ -98,3 +93,49 @@ select coalesce(corrects_id, reading_id) reading_id,
   arg_max({'v': flag}, (arrival_ts, reading_id)).v flag
 from r group by coalesce(corrects_id, reading_id)
 """
+
+
+def daily_table(spark: SparkSession, folder: str) -> GroupedTable:
+    """Statistics of a per series and UTC date, kept up from readings and their corrections."""
+    figures = {"n_a": F.count("a"), "mean_a": F.avg("a"), "std_a": F.coalesce(F.stddev_samp("a"), F.lit(0.0)), "min_a": F.min("a"), "max_a": F.max("a")}
+    return GroupedTable(spark, folder, "entity", ["arrival_ts", "reading_id"], ["series_id", "day"], ["a"], figures)
+
+
+def deliver(table: GroupedTable, readings: DataFrame, together: int = 16) -> int:
+    """Bring ``table`` up to date with the deliveries (UTC dates of arrival) that it does not hold yet.
+
+    Deliveries are taken in order.  When several wait, as after a stop, up to
+    ``together`` of them go into one update.  Returns the number of updates.
+    """
+    rows = readings.select("series_id", "reading_id", "arrival_ts", F.to_date("obs_ts").alias("day"), nan_to_null("a").alias("a"),
+                           F.coalesce("corrects_id", "reading_id").alias("entity"), F.to_date("arrival_ts").alias("delivery"))
+    dates = [r["delivery"] for r in rows.select("delivery").distinct().orderBy("delivery").collect()]
+    taken = table.taken()
+    waiting = [d for d in dates if str(d) not in taken]
+    for start in range(0, len(waiting), together):
+        some = waiting[start:start + together]
+        # Dates between the first and the last are either among them or change nothing.
+        part = readings_between(rows, some[0], some[-1])
+        table.apply(part, [str(d) for d in some])
+    return -(-len(waiting) // together)
+
+
+def readings_between(rows: DataFrame, first, last) -> DataFrame:
+    """Rows that arrived on the dates from ``first`` to ``last``; the filter on arrival_ts reaches the scan."""
+    return rows.where((F.col("arrival_ts") >= F.lit(first).cast("timestamp")) & (F.col("arrival_ts") < F.date_add(F.lit(last), 1).cast("timestamp")))
+
+
+def corrected_daily_rollup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Daily statistics per series, updated delivery by delivery as readings and corrections arrive."""
+    table = daily_table(spark, f"{out_dir or run_dir(spark, 'corrected_daily_rollup')}/daily")
+    deliver(table, load(spark, base, "readings"))
+    return table.read().select("series_id", "day", "n", "n_a", "mean_a", "std_a", "min_a", "max_a")
+
+
+CORRECTED_DAILY_ROLLUP_SQL = """
+with r as (select distinct on (reading_id) * from readings),
+v as (select arg_max({'s': series_id, 'd': obs_ts::date, 'a': case when isnan(a) then null else a end}, (arrival_ts, reading_id)) v
+      from r group by coalesce(corrects_id, reading_id))
+select v.s series_id, v.d "day", count(*) n, count(v.a) n_a, avg(v.a) mean_a, coalesce(stddev_samp(v.a), 0) std_a, min(v.a) min_a, max(v.a) max_a
+from v group by all
+"""

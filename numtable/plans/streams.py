@@ -33,35 +33,25 @@ def readings_stream_ingest(spark: SparkSession, base: str, out_dir: str | None =
 READINGS_STREAM_INGEST_SQL = f"select * from {READINGS}"
 
 
-def _aggregate(spark: SparkSession, base: str, out: str, build, keys: list[str]) -> DataFrame:
+def _merged(spark: SparkSession, stream: DataFrame, out: str, reduce) -> DataFrame:
+    """Partials of all of the stream's rows so far."""
+    rs.add_partials(stream, reduce, f"{out}/partials", f"{out}/_checkpoints/partials").awaitTermination()
+    return rs.read_partials(spark, f"{out}/partials")
+
+
+def _ingested(spark: SparkSession, base: str, out: str) -> DataFrame:
     table = ingest_readings(spark, base, out)
-    schema = spark.read.parquet(table).schema
-    stream = spark.readStream.schema(schema).parquet(table)
-    rs.write_updates(build(stream), f"{out}/updates", f"{out}/_checkpoints/aggregate").awaitTermination()
-    return rs.latest_per_key(spark, f"{out}/updates", keys)
+    return spark.readStream.schema(spark.read.parquet(table).schema).parquet(table)
 
 
 def streaming_window_means(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Hourly per-series means from the reading stream, without readings too late for their window.
 
-    Two sinks share the aggregation: ``final`` receives each window once,
-    after the watermark has passed it, and ``updates`` logs every change.
-    The result is the final windows plus the latest state of windows still
-    open when the input ends.
+    Windows are put together from partial sums when they are read, so each
+    comes out once, with all deliveries so far, in whatever order they came.
     """
     out = out_dir or run_dir(spark, "streaming_window_means")
-    keys = ["series_id", "window_start"]
-    table = ingest_readings(spark, base, out)
-    schema = spark.read.parquet(table).schema
-    rs.write_final(rs.hourly_means(spark.readStream.schema(schema).parquet(table)), f"{out}/final",
-                   f"{out}/_checkpoints/final").awaitTermination()
-    rs.write_updates(rs.hourly_means(spark.readStream.schema(schema).parquet(table)), f"{out}/updates",
-                     f"{out}/_checkpoints/aggregate").awaitTermination()
-    cols = ["series_id", "window_start", "n", "n_a", "mean_a", "max_a"]
-    schema_of = spark.read.parquet(f"{out}/updates").drop("batch_id", "attempt").schema
-    final = spark.read.schema(schema_of).parquet(f"{out}/final")
-    still_open = rs.latest_per_key(spark, f"{out}/updates", keys).join(final.select(*keys), keys, "left_anti")
-    return final.select(*cols).unionByName(still_open.select(*cols))
+    return rs.hourly_means(_merged(spark, _ingested(spark, base, out), out, rs.hourly_partials))
 
 
 STREAMING_WINDOW_MEANS_SQL = f"""
@@ -75,8 +65,7 @@ from r where arrival_ts <= ws + interval 3 hour group by series_id, ws
 def streaming_series_state(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Per-series running state kept from the reading stream: count, sum and latest reading."""
     out = out_dir or run_dir(spark, "streaming_series_state")
-    res = _aggregate(spark, base, out, rs.series_state, ["series_id"])
-    return res.select("series_id", "n", "sum_a", "last_obs_ts", "last_a")
+    return rs.series_state(_merged(spark, _ingested(spark, base, out), out, rs.series_partials))
 
 
 STREAMING_SERIES_STATE_SQL = f"""
@@ -85,3 +74,19 @@ select series_id, count(*) n, coalesce(sum(av), 0) sum_a, max(obs_ts) last_obs_t
   arg_max({{'v': av}}, (obs_ts, reading_id)).v last_a
 from r group by series_id
 """
+
+
+def streaming_model_errors(spark: SparkSession, base: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily prediction error of every model run, kept up while scored cases stream in; each case counts once."""
+    out = out_dir or run_dir(spark, "streaming_model_errors")
+    cases = rs.table_stream(spark, base, "predictions", max_files_per_trigger)
+    cases = cases.select("pred_id", "run_id", "scored_ts", "actual", "predicted").dropDuplicates(["pred_id"])
+    return rs.daily_errors(_merged(spark, cases, out, rs.error_partials))
+
+
+STREAMING_MODEL_ERRORS_SQL = """
+with p as (select distinct on (pred_id) *, case when isnan(actual) or isnan(predicted) then null else predicted - actual end e from predictions)
+select run_id, scored_ts::date "day", count(e) n, count(*) - count(e) n_missing, avg(e) mean_error, avg(abs(e)) mae, sqrt(avg(e * e)) rmse
+from p group by all
+"""

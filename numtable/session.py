@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +28,6 @@ def shared_dir(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         found = f"{warehouse.rstrip('/')}/_numtable_shared"
         sc.setCheckpointDir(found)
-    if found.startswith("file:"):
-        found = found[len("file:"):]
-        while found.startswith("//"):
-            found = found[1:]
     return found.rstrip("/")
 
 
@@ -41,10 +36,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs accept the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, in any file system that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def complete_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write has ended."""
+    return [f.rsplit("/", 1)[0] for f in matching_paths(spark, f"{pattern}/_SUCCESS")]
