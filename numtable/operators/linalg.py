@@ -152,3 +152,62 @@ def covariance_cells(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> D
     wide = df.groupBy(*by).agg(*exprs)
     flat = F.array(*[F.col(f"c_{min(a, b)}_{max(a, b)}") for a in range(p) for b in range(p)])
     return wide.select(*by, "n_obs", F.lit(p).alias("n"), flat.alias("flat"))
+
+
+def triangular_inverse(matrix: np.ndarray, upper: bool = False, transposed: bool = False) -> np.ndarray:
+    """Inverse of one triangle of ``matrix``, or of that triangle transposed; what lies outside it is not read."""
+    if upper:
+        inverse = forward_substitution_inverse(np.triu(matrix).T).T
+    else:
+        inverse = forward_substitution_inverse(np.tril(matrix))
+    return inverse.T if transposed else inverse
+
+
+def triangular_solve(v: Column, matrix: np.ndarray, upper: bool = False, transposed: bool = False, alpha: float = 1.0) -> Column:
+    """The array y with T y = alpha v, T being one triangle of a fixed matrix or its transpose."""
+    return linear_map(v, alpha * triangular_inverse(matrix, upper, transposed))
+
+
+def _principal_batch(n: pd.Series, flat: pd.Series) -> pd.DataFrame:
+    """Eigenvalues from the largest down and their unit vectors, for a batch of symmetric matrices."""
+    out: list = [None] * len(n)
+    for p in n.unique():
+        at = np.flatnonzero(n.to_numpy() == p)
+        values, vectors = np.linalg.eigh(np.stack(flat.iloc[at].tolist()).reshape(-1, p, p))
+        values, vectors = values[:, ::-1], np.swapaxes(vectors[:, :, ::-1], 1, 2)
+        values = np.where(values > SINGULAR_RTOL * values[:, :1], values, 0.0)
+        largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=2)[:, :, None], axis=2)
+        vectors = vectors * np.where(largest < 0, -1.0, 1.0)
+        for i, a, b in zip(at, values.tolist(), vectors.tolist()):
+            out[i] = (a, b)
+    return pd.DataFrame(out, columns=["variances", "loadings"])
+
+
+def principal_components(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per packed covariance matrix (``n``, ``flat``) and component from 1: variance, share of the total, and loadings.
+
+    Loadings are unit vectors whose element of largest magnitude is positive.
+    Variances up to 1e-10 times the largest are 0; shares are NULL if all are.
+    """
+    kind = "variances array<double>, loadings array<array<double>>"
+    found = packed.withColumn("_p", F.pandas_udf(_principal_batch, kind)("n", "flat"))
+    total = F.aggregate("_p.variances", F.lit(0.0), lambda a, b: a + b)
+    each = found.select(*by, "n_obs", total.alias("_total"), F.posexplode(F.arrays_zip("_p.variances", "_p.loadings")).alias("_i", "_c"))
+    return each.select(*by, (F.col("_i") + 1).cast("int").alias("component"), F.col("n_obs").alias("n"), F.col("_c.variances").alias("variance"),
+                       F.when(F.col("_total") > 0, F.col("_c.variances") / F.col("_total")).alias("share"), F.col("_c.loadings").alias("loadings"))
+
+
+def group_distances(df: DataFrame, cols: Sequence[str], by: str, out: str = "distance") -> DataFrame:
+    """``df`` with each row's distance from its group's mean under the group's covariance matrix.
+
+    NULL in groups of one row and in those whose covariance matrix is singular.
+    Rows must have no missing value in ``cols``.
+    """
+    cov = covariance_cells(df, cols, [by]).filter(F.col("n_obs") >= 2)
+    inverse = dense_solve(cov, key=by).select(F.col(by).alias("_g"), "inverse")
+    means = df.groupBy(F.col(by).alias("_m")).agg(F.array(*[F.avg(c) for c in cols]).alias("_mean"))
+    shape = means.join(inverse, F.col("_m").eqNullSafe(F.col("_g")), "left").drop("_g")
+    joined = df.join(shape, F.col(by).eqNullSafe(F.col("_m")))
+    away = [F.col(c) - F.col("_mean")[i] for i, c in enumerate(cols)]
+    square = sum((away[i] * away[j] * F.col("inverse")[i * len(cols) + j] for i in range(len(cols)) for j in range(len(cols))), F.lit(0.0))
+    return joined.withColumn(out, F.sqrt(F.greatest(square, F.when(square.isNotNull(), 0.0)))).drop("_m", "_mean", "inverse")

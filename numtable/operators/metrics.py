@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from numtable.operators.order import running
+
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str,
                        by: Sequence[str] = ()) -> DataFrame:
@@ -77,3 +79,36 @@ def accuracy(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ())
     return df.groupBy(*by).agg(F.avg((F.col(actual) == F.col(predicted)).cast("double"))
                                .alias("accuracy"))
 
+
+
+def auc(df: DataFrame, score: str, positive: Column, by: str) -> DataFrame:
+    """Per group: share of all pairs of a positive and a negative row in which the positive has the higher score.
+
+    Equal scores count half; NULL without such pairs.  Rows are reduced to counts
+    per distinct score, and each score needs only the number of negatives below
+    it, a running sum; no pair is ever built.
+    """
+    hit = F.coalesce(positive, F.lit(False)).cast("long")
+    counts = df.groupBy(by, score).agg(F.sum(hit).alias("_p"), F.sum(1 - hit).alias("_q"))
+    below = running(counts, [by], [score], {"_upto": ("sum", "_q")})
+    won = F.sum(F.col("_p") * (F.col("_upto") - F.col("_q") / 2))
+    pairs = F.sum("_p").cast("double") * F.sum("_q")
+    return below.groupBy(by).agg(F.when(pairs > 0, won / pairs).alias("auc"))
+
+
+def binary_report(df: DataFrame, score: str, predicted: Column, positive: Column, by: str) -> DataFrame:
+    """Per group: rows, accuracy, precision, recall and f1 of the positive class, and the area under the curve.
+
+    Each ratio is NULL if its divisor is 0.
+    """
+    p, y = predicted, F.coalesce(positive, F.lit(False))
+    counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.count_if(p == y).alias("_right"), F.count_if(p & y).alias("_hits"),
+                                F.count_if(p).alias("_p"), F.count_if(y).alias("_y"))
+
+    def share(a: str, b: str) -> Column:
+        return F.when(F.col(b) > 0, F.col(a) / F.col(b))
+
+    ratios = counts.select(by, "n", share("_right", "n").alias("accuracy"), share("_hits", "_p").alias("precision"), share("_hits", "_y").alias("recall"))
+    both = F.col("precision") + F.col("recall")
+    return (ratios.withColumn("f1", F.when(both > 0, 2 * F.col("precision") * F.col("recall") / both))
+            .join(auc(df, score, positive, by), by))

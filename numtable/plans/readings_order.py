@@ -298,3 +298,23 @@ select reading_id, series_id, pos,
   case when pos >= 6 and count(a) over f = 7 then avg(a) over f end mean
 from p window f as (partition by series_id order by pos rows between 6 preceding and current row)
 """
+
+
+def strict_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Running and whole sums of a per series and month that turn NULL where a reading is missing instead of skipping it."""
+    r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"])
+    r = r.withColumn("month", F.trunc("obs_ts", "month")).withColumn("_missing", F.col("a").isNull().cast("long"))
+    by = ["series_id", "month"]
+    run = od.running(r, by, TIME_ORDER, {"running_sum": ("sum", "a"), "_gaps": ("sum", "_missing")})
+    whole = r.groupBy(*by).agg(F.sum("a").alias("_sum"), F.avg("a").alias("_mean"), F.sum("_missing").alias("_all_gaps"))
+    full = F.col("_all_gaps") == 0
+    return run.join(whole, by).select("reading_id", "series_id", "month", F.when(F.col("_gaps") == 0, F.col("running_sum")).alias("running_sum"),
+                                      F.when(full, F.col("_sum")).alias("month_sum"), F.when(full, F.col("_mean")).alias("month_mean"))
+
+
+STRICT_MONTHLY_TOTALS_SQL = """
+with r as (select distinct on (reading_id) reading_id, series_id, obs_ts, date_trunc('month', obs_ts)::date "month", case when isnan(a) then null else a end a from readings)
+select reading_id, series_id, "month", case when count(a) over s = count(*) over s then sum(a) over s end running_sum,
+  case when count(a) over g = count(*) over g then sum(a) over g end month_sum, case when count(a) over g = count(*) over g then avg(a) over g end month_mean
+from r window g as (partition by series_id, "month"), s as (partition by series_id, "month" order by obs_ts, reading_id rows unbounded preceding)
+"""

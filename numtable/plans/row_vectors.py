@@ -201,3 +201,44 @@ with r as (select * from (select distinct * from mat_rows) where {VALID_SQL})
 select matrix_id, (a - 1)::integer j, (b - 1)::integer k, sum(v[a] * v[b]) x
 from r, unnest(range(1, 9)) t(a), unnest(range(1, 9)) u(b) group by matrix_id, a, b
 """
+
+
+def tall_principal_components(spark: SparkSession, base: str) -> DataFrame:
+    """Principal components of the eight columns of every tall matrix with at least two valid rows."""
+    rows = _rows(spark, base).filter(mx.valid_row(F.col("v"), WIDTH))
+    cov = linalg.covariance_cells(rows, [F.col("v")[k] for k in range(WIDTH)], [K]).filter("n_obs >= 2")
+    return linalg.principal_components(cov, [K])
+
+
+def triangular_solve_forms(spark: SparkSession, base: str) -> DataFrame:
+    """Every row vector, doubled, solved against the basis' upper triangle and against both triangles transposed."""
+    m, v = _basis(spark, base), F.col("v")
+    ok = mx.valid_row(v, WIDTH)
+    forms = {"upper": (True, False), "upper_t": (True, True), "lower_t": (False, True)}
+    return _rows(spark, base).select(K, "i", *[
+        F.when(ok, linalg.triangular_solve(v, m, upper, transposed, alpha=2.0)).alias(name) for name, (upper, transposed) in forms.items()])
+
+
+def _solve_sql() -> str:
+    """Substitution written out: each element of a solution needs those before it in its direction."""
+    cells = ", ".join(f"max(x) filter (where i = {r} and j = {k}) m{r}{k}" for r in range(WIDTH) for k in range(WIDTH))
+    chain, ctes = "r", []
+    for name, entry, order in (("u", "m{r}{k}", reversed(range(WIDTH))), ("s", "m{k}{r}", range(WIDTH)), ("w", "m{k}{r}", reversed(range(WIDTH)))):
+        done: list[int] = []
+        for r in order:
+            terms = " - ".join([f"2 * v[{r + 1}]"] + [f"{entry.format(r=r, k=k)} * {name}{k}" for k in done])
+            ctes.append(f"{name}_{r} as (select *, ({terms}) / m{r}{r} {name}{r} from {chain})")
+            chain = f"{name}_{r}"
+            done.append(r)
+    out = ", ".join(f"[{', '.join(f'{n}{r}' for r in range(WIDTH))}] {label}" for n, label in (("u", "upper"), ("s", "upper_t"), ("w", "lower_t")))
+    return f"""
+with m as (select {cells} from basis_cells),
+r as (select * from (select distinct * from mat_rows), m where {VALID_SQL}),
+{", ".join(ctes)}
+select matrix_id, i, {out} from {chain}
+union all
+select matrix_id, i, null, null, null from (select distinct * from mat_rows) where not ({VALID_SQL})
+"""
+
+
+TRIANGULAR_SOLVE_FORMS_SQL = _solve_sql()
