@@ -5,10 +5,8 @@ moves every row into one task.  The helpers here give dense positions,
 running values, bounded frames and exponential smoothing while keeping every
 task bounded, even when one group holds a large share of all rows:
 
-* Rows are cut into *chunks* that are contiguous in the requested order.
-  Chunk boundaries are approximate quantiles of a single monotone sort value
-  (the group's rank plus the leading order key scaled into [0, 0.5]) and are
-  frozen as literals, so every branch of a plan assigns the same chunk.
+* Rows are dealt into *chunks* that are contiguous in the requested order, by
+  Spark's range partitioning.
 * Work runs per (chunk, group) window partition; only one small row per
   chunk and group (counts, totals, carries) is combined across chunks.
 
@@ -21,9 +19,9 @@ import math
 from dataclasses import dataclass
 from typing import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,8 +47,9 @@ class Key:
             return c.asc_nulls_last() if last else c.asc_nulls_first()
         return c.desc_nulls_last() if last else c.desc_nulls_first()
 
-    def last(self) -> bool:
-        return self.nulls_last if self.nulls_last is not None else (not self.ascending)
+    def reversed(self) -> "Key":
+        last = self.nulls_last if self.nulls_last is not None else (not self.ascending)
+        return Key(self.name, not self.ascending, not last)
 
 
 def keys(*specs: str | Key) -> list[Key]:
@@ -70,50 +69,6 @@ def chunk_rows(spark) -> int:
     return int(spark.conf.get(CHUNK_CONF, str(DEFAULT_CHUNK_ROWS)))
 
 
-def _numeric_value(df: DataFrame, key: Key) -> Column:
-    """A double that is monotone (non-decreasing) in the key's sort order."""
-    dtype = df.schema[key.name].dataType
-    c = F.col(key.name)
-    if isinstance(dtype, T.TimestampType):
-        v = F.unix_micros(c).cast("double")
-    elif isinstance(dtype, T.TimestampNTZType):
-        # wall-clock microseconds, without passing through the session time zone
-        v = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), c).cast("double")
-    elif isinstance(dtype, T.DateType):
-        v = F.unix_date(c).cast("double")
-    elif isinstance(dtype, T.NumericType):
-        v = c.cast("double")
-    else:
-        raise TypeError(f"leading order key {key.name!r} must be numeric or a timestamp")
-    return v if key.ascending else -v
-
-
-def _chunk_text(df: DataFrame, order: list[Key], total: int, limit: int) -> "Chunked":
-    """Chunks for a text leading key, from boundaries read off a bounded sample.
-
-    The sample holds at most about 200,000 values; the boundaries are frozen
-    as a literal array and a row's chunk is the number of boundaries at or
-    below its key (above it, for a descending key).
-    """
-    lead = order[0]
-    n_chunks = min(int(math.ceil(total / limit)), 20_000)
-    frac = min(1.0, 200_000 / total)
-    sample = sorted(r[0] for r in df.select(lead.name).sample(fraction=frac, seed=17)
-                    .filter(F.col(lead.name).isNotNull()).collect())
-    if not lead.ascending:
-        sample = sample[::-1]
-    cuts = sorted({sample[(k * len(sample)) // n_chunks] for k in range(1, n_chunks)} if sample else set())
-    arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<string>")
-    key = F.col(lead.name)
-    if lead.ascending:
-        idx = F.size(F.filter(arr, lambda b: b <= key))
-    else:
-        idx = F.size(F.filter(arr, lambda b: b > key))
-    fill = F.lit(len(cuts) if lead.last() else 0)
-    out = df.withColumn("_chunk", F.when(key.isNull(), fill).otherwise(idx).cast("int"))
-    return Chunked(out, [], order, total, True)
-
-
 @dataclass
 class Chunked:
     """A table with a ``_chunk`` column, and how it was cut."""
@@ -135,93 +90,30 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
           rows_per_chunk: int | None = None, total: int | None = None) -> Chunked:
     """Cut ``df`` into chunks contiguous in (by, order) order.
 
-    Every (chunk, group) pair is a contiguous run of a group's rows; one
-    group may span many consecutive chunks.  With groups, only groups larger
-    than one chunk are split (by boundaries of their own); all other groups
-    keep chunk 0 and stay whole in one task.  Only the row count, the list
-    of large groups and chunk boundaries reach the driver.  A caller that
+    Every (chunk, group) pair is a contiguous run of a group's rows, and a
+    group may span several consecutive chunks.  While every group (or, without
+    groups, the whole input) fits in one chunk, nothing is cut.  A caller that
     knows the row count passes it as ``total`` to save the counting pass.
+
+    Spark's range partitioning does the cutting, by the groups and all order
+    keys, so any sortable type, NULL and NaN keep their places.  Ranges are drawn
+    from samples once, so the rows are stored with their chunk: every later pass
+    sees the same one, and a lost executor costs a re-read.
     """
     by = list(by)
     order = keys(*order)
-    spark = df.sparkSession
-    limit = rows_per_chunk or chunk_rows(spark)
-    lead = order[0]
+    limit = rows_per_chunk or chunk_rows(df.sparkSession)
     if by:
         # one pass: the size of every group, then their sum and the largest
-        sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        row = sizes.agg(F.sum("_n"), F.max("_n")).first()
-        total = int(row[0] or 0) if total is None else total
-        if (row[1] or 0) <= limit:
-            return Chunked(df, by, order, total, False)
-        return _chunk_groups(df, by, order, total, limit)
-    if total is None:
-        total = df.count()
-    if total <= limit:
-        return Chunked(df, by, order, total, False)
-    # A large input is read several times below (chunk boundaries, the data
-    # itself): write it once to the shared checkpoint folder so those passes
-    # do not recompute its upstream shuffles, and so a lost executor costs a
-    # re-read rather than a recomputation.
-    shared_dir(spark)
-    df = df.checkpoint(eager=True)
-    if isinstance(df.schema[lead.name].dataType, T.StringType):
-        return _chunk_text(df, order, total, limit)
-    lv = _numeric_value(df, lead)
-    n_chunks = min(int(math.ceil(total / limit)), 200_000)
-    fill = F.lit(1.0 if lead.last() else -1.0)
-    hi = df.agg(F.max(F.abs(lv))).first()[0] or 0.0
-    keyed = df.withColumn("_sortv", F.coalesce(lv, fill * F.lit(2.0 * hi + 1.0)))
-    probs = [k / n_chunks for k in range(1, n_chunks)]
-    accuracy = max(10_000, 20 * n_chunks)
-    bounds = keyed.agg(F.percentile_approx("_sortv", probs, accuracy)).first()[0] or []
-    splits = sorted(set(float(b) for b in bounds if b is not None and not math.isnan(b)))
-    splits = [float("-inf")] + splits + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_sortv", outputCol="_chunkd",
-                          handleInvalid="keep").transform(keyed)
-    out = bucketed.withColumn("_chunk", F.col("_chunkd").cast("int"))
-    return Chunked(out.drop("_sortv", "_chunkd"), by, order, total, True)
-
-
-MAX_SPLITS = 20_000  # boundaries computed per large group before thinning
-
-
-def _chunk_groups(df: DataFrame, by: list[str], order: list[Key], total: int, limit: int) -> Chunked:
-    """Split only the groups larger than ``limit`` rows; others form chunk 0 of their group.
-
-    Each large group gets ceil(n / limit) chunks from boundaries of its
-    own leading order value: one ``percentile_approx`` sketch per large
-    group, built on every task and merged (never a whole group in one
-    place), thinned to the group's own number of cuts.  The boundary table
-    holds at most about 2 * total / limit values, so it is broadcast.
-    """
-    spark = df.sparkSession
-    lead = order[0]
-    shared_dir(spark)
-    df = df.checkpoint(eager=True)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    big = sizes.filter(F.col("_n") > limit)
-    largest = big.agg(F.max("_n")).first()[0]
-    if not largest:
+        total_rows, largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum("_n"), F.max("_n")).first()
+        total = int(total_rows or 0) if total is None else total
+    else:
+        total = largest = df.count() if total is None else total
+    if (largest or 0) <= limit:
         return Chunked(df, by, order, total, False)
-    lv = _numeric_value(df, lead)
-    k = min(int(math.ceil(largest / limit)), MAX_SPLITS)
-    probs = [i / k for i in range(1, k)]
-    accuracy = max(10_000, 20 * k)
-    big = big.select(*by, "_n")
-    sketches = df.join(F.broadcast(big.select(*by)), by, "left_semi").groupBy(*by).agg(
-        F.percentile_approx(lv, probs, accuracy).alias("_grid"))
-    own = F.least(F.ceil(F.col("_n") / F.lit(limit)), F.lit(k)).cast("int")
-    thinned = sketches.join(F.broadcast(big), by).select(*by, F.transform(
-        F.sequence(F.lit(1), own - 1),
-        lambda i: F.col("_grid")[(i * F.lit(k) / own).cast("int") - 1]).alias("_bounds"))
-    fill = F.size("_bounds") if lead.last() else F.lit(0)
-    idx = F.size(F.filter(F.col("_bounds"), lambda b: b <= lv))
-    keyed = df.join(F.broadcast(thinned), by, "left")
-    chunk_id = (F.when(F.col("_bounds").isNull(), F.lit(0))
-                .when(lv.isNull(), fill).otherwise(idx))
-    out = keyed.withColumn("_chunk", chunk_id.cast("int")).drop("_bounds")
-    return Chunked(out, by, order, total, True)
+    shared_dir(df.sparkSession)
+    ranges = df.repartitionByRange(math.ceil(total / limit), *[F.col(c).asc() for c in by], *[k.sort_col() for k in order])
+    return Chunked(ranges.withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True), by, order, total, True)
 
 
 def positions(df: DataFrame, order: Sequence[str | Key], by: Sequence[str] = (),
@@ -263,12 +155,60 @@ def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFra
         incl = running(cnt, [], [*by, "_src_chunk"], {"_incl": ("sum", "_cnt")})
         offsets = incl.select(F.col("_src_chunk").alias("_chunk"), *by,
                               (F.col("_incl") - F.col("_cnt")).alias("_off"))
-    out = _join_groups(local, offsets.select("_chunk", *by, "_off"), ["_chunk", *by])
+    out = join_groups(local, offsets.select("_chunk", *by, "_off"), ["_chunk", *by])
     return out.withColumn(pos, (F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop(
         "_rn", "_off", "_chunk")
 
 
-def _join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_rows(df: DataFrame, order: Sequence[str | Key], k: int, by: Sequence[str], pos: str = "pos") -> DataFrame:
+    """The first ``k`` rows of each group, with their positions.
+
+    Spark keeps at most ``k`` rows of a group on every task before it shuffles,
+    so large groups cost no more than small ones.
+    """
+    w = Window.partitionBy(*by).orderBy(*[key.sort_col() for key in keys(*order)])
+    return df.withColumn(pos, F.row_number().over(w)).filter(F.col(pos) <= k).withColumn(pos, (F.col(pos) - 1).cast("bigint"))
+
+
+def last_rows(df: DataFrame, order: Sequence[str | Key], k: int, by: Sequence[str], pos: str = "pos") -> DataFrame:
+    """The last ``k`` rows of each group, with their positions from the group's start."""
+    found = first_rows(df, [key.reversed() for key in keys(*order)], k, by, pos)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
+    return join_groups(found, sizes, by).withColumn(pos, F.col("_size") - 1 - F.col(pos)).drop("_size")
+
+
+def resize(df: DataFrame, order: Sequence[str | Key], size: int, by: Sequence[str], value: str, fill: float = 0.0, pos: str = "pos") -> DataFrame:
+    """``(by, pos, value)``: each group's first ``size`` values, filled up with ``fill`` where it has fewer rows."""
+    kept = first_rows(df, order, size, by, pos).select(*by, pos, value)
+    short = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") < size)
+    pads = short.select(*by, F.explode(F.sequence(F.col("_size"), F.lit(size - 1).cast("bigint"))).alias(pos), F.lit(fill).alias(value))
+    return kept.unionByName(pads)
+
+
+def slice_rows(df: DataFrame, order: Sequence[str | Key], start: Callable[[int], int], length: int, pos: str = "pos") -> DataFrame:
+    """Rows at positions ``start(n)`` up to ``length`` further, n being the number of rows.
+
+    Only chunks that overlap the slice are sorted; the others are only counted.
+    """
+    ch = chunk(df, [], order)
+    low = start(ch.total)
+    inside = (F.col(pos) >= low) & (F.col(pos) < low + length)
+    if not ch.chunked:
+        return positions_of(ch, pos).filter(inside)
+    counts = {r["_chunk"]: r["count"] for r in ch.df.groupBy("_chunk").count().collect()}  # one small row a chunk
+    before, offsets = 0, {}
+    for c in sorted(counts):
+        if before < low + length and before + counts[c] > low:
+            offsets[c] = before
+        before += counts[c]
+    if not offsets:
+        return positions_of(Chunked(ch.df.limit(0), [], ch.order, 0, True), pos)
+    offset = F.coalesce(*[F.when(F.col("_chunk") == c, F.lit(n)) for c, n in offsets.items()])
+    numbered = ch.df.filter(F.col("_chunk").isin(list(offsets))).withColumn(pos, (offset + F.row_number().over(ch.window()) - 1).cast("bigint"))
+    return numbered.filter(inside).drop("_chunk")
+
+
+def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach one summary row to each row of its group; NULL keys form a group too."""
     named = summaries.select(*[F.col(k).alias(f"_key_{k}") if k in keys else F.col(k) for k in summaries.columns])
     same = F.lit(True)
@@ -306,7 +246,7 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
         f = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}[fn]
         carry = carry.withColumn(f"_p_{name}", f(F.col(f"_t_{name}")).over(prior))
     carry = carry.select("_chunk", *by, *[f"_p_{n}" for n in aggs])
-    out = _join_groups(out, carry, ["_chunk", *by])
+    out = join_groups(out, carry, ["_chunk", *by])
     for name, (fn, _) in aggs.items():
         p, l = F.col(f"_p_{name}"), F.col(name)
         if fn in ("sum", "count"):
@@ -405,24 +345,27 @@ def ewm(df: DataFrame, by: Sequence[str], order: Sequence[str | Key], value: str
     names = src.columns
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prev, z, y, j = None, 0.0, None, 0
-        for b in batches:
-            keys = list(zip(*[b.column(names.index(c)).to_pylist() for c in part])) if part \
-                else [()] * b.num_rows
-            x = b.column(names.index(value)).to_numpy(zero_copy_only=False).astype("float64")
-            zero, init, js = [0.0] * b.num_rows, [None] * b.num_rows, [0] * b.num_rows
-            for t in range(b.num_rows):
-                if keys[t] != prev:
-                    prev, z, y, j = keys[t], 0.0, None, 0
-                v = x[t]
-                if v == v:
-                    z = alpha * v + d * z
-                    y = v if y is None else alpha * v + d * y
-                    j += 1
-                zero[t], init[t], js[t] = z, y, j
+        prev, carry = None, (None, 0, 0.0)  # last smoothed value, values seen and first value of the group before
+        for b in (b for b in batches if b.num_rows):
+            own = pa.Table.from_batches([b.select(part)]).to_pandas() if part else pd.DataFrame(index=range(b.num_rows))
+            new = (own.ne(own.shift()) & ~(own.isna() & own.shift().isna())).any(axis=1).to_numpy(copy=True)
+            edge = [tuple(b.column(c)[i].as_py() for c in part) for i in (0, b.num_rows - 1)]
+            new[0] = edge[0] != prev
+            group = pd.Series(np.cumsum(new))
+            x = pd.Series(b.column(value).to_numpy(zero_copy_only=False).astype("float64"))
+            y = x.groupby(group).ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy(copy=True)
+            j = x.notna().groupby(group).cumsum().to_numpy(copy=True)
+            first = x.groupby(group).transform("first").to_numpy(copy=True)
+            if not new[0] and carry[1]:  # the batch goes on with a group: y counts from the value before
+                on = group.to_numpy() == 0
+                start = np.where(j[on] > 0, first[on], 0.0)
+                y[on] = np.where(j[on] > 0, y[on], 0.0) + d ** j[on] * (carry[0] - start)
+                j[on] += carry[1]
+                first[on] = carry[2]
+            prev, carry = edge[1], (y[-1], int(j[-1]), first[-1])
+            zero = np.where(j > 0, y - d ** j * first, 0.0)  # as if the value before the first had been 0
             yield pa.RecordBatch.from_arrays(
-                list(b.columns) + [pa.array(zero, pa.float64()), pa.array(init, pa.float64()),
-                                   pa.array(js, pa.int64())],
+                list(b.columns) + [pa.array(zero), pa.array(y, mask=j == 0), pa.array(j.astype(np.int64))],
                 names=names + ["_zero", "_init", "_j"])
 
     loc = clustered.mapInArrow(local, schema)
@@ -463,7 +406,7 @@ def ewm(df: DataFrame, by: Sequence[str], order: Sequence[str | Key], value: str
                                              names=["_chunk", *by, "_carry"])
 
     carries = ordered.mapInArrow(chain, sum_schema)
-    joined = _join_groups(loc, carries, ["_chunk", *by])
+    joined = join_groups(loc, carries, ["_chunk", *by])
     y = F.when(F.col("_carry").isNull(), F.col("_init")).otherwise(
         F.col("_zero") + F.pow(F.lit(d), F.col("_j")) * F.col("_carry"))
     return joined.withColumn(out, y).drop("_zero", "_init", "_j", "_carry", "_chunk")

@@ -190,11 +190,8 @@ select series_id, row_number() over (partition by series_id order by a asc nulls
 def head_tail(spark: SparkSession, base: str) -> DataFrame:
     """Per series, the first three and the last three readings in time order."""
     r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"])
-    pos, _ = _with_pos(r)
-    n = r.groupBy("series_id").agg(F.count(F.lit(1)).alias("_m"))
-    p = pos.join(n, "series_id")
-    head = p.filter(F.col("pos") < 3).withColumn("part", F.lit("head"))
-    tail = p.filter(F.col("pos") >= F.col("_m") - 3).withColumn("part", F.lit("tail"))
+    head = od.first_rows(r, TIME_ORDER, 3, ["series_id"]).withColumn("part", F.lit("head"))
+    tail = od.last_rows(r, TIME_ORDER, 3, ["series_id"]).withColumn("part", F.lit("tail"))
     return head.unionByName(tail).select("series_id", "part", "pos", "reading_id", "a")
 
 
@@ -210,15 +207,8 @@ select series_id, 'tail' part, pos, reading_id, a from p where pos >= m - 3
 
 def resize_series(spark: SparkSession, base: str) -> DataFrame:
     """Every series truncated or padded with 0.0 to exactly 100 readings in time order."""
-    size = 100
     r = _readings(spark, base, ["reading_id", "series_id", "obs_ts", "a"])
-    pos, _ = _with_pos(r)
-    kept = pos.filter(F.col("pos") < size).select("series_id", "pos", "a")
-    counts = r.groupBy("series_id").agg(F.count(F.lit(1)).alias("_m"))
-    pads = counts.filter(F.col("_m") < size).select(
-        "series_id", F.explode(F.sequence(F.col("_m"), F.lit(size - 1).cast("bigint"))).alias("pos"),
-        F.lit(0.0).alias("a"))
-    return kept.unionByName(pads)
+    return od.resize(r, TIME_ORDER, 100, ["series_id"], "a")
 
 
 RESIZE_SERIES_SQL = """
@@ -233,11 +223,7 @@ from g left join p on g.series_id = p.series_id and g.pos = p.pos
 def position_slice(spark: SparkSession, base: str) -> DataFrame:
     """Readings at positions floor(n/2) to floor(n/2) + 1,000 in reading_id order."""
     r = _readings(spark, base, ["reading_id", "a"])
-    ch = od.chunk(r, [], ["reading_id"])
-    start = ch.total // 2
-    end = min(start + 1000, ch.total)
-    return od.positions_of(ch, "pos").filter(
-        (F.col("pos") >= start) & (F.col("pos") < end)).select("pos", "reading_id", "a")
+    return od.slice_rows(r, ["reading_id"], lambda n: n // 2, 1000).select("pos", "reading_id", "a")
 
 
 POSITION_SLICE_SQL = """

@@ -7,10 +7,14 @@ sample tables take that path: one series spans dozens of chunks.
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
+from numtable.operators import order, stats
 from numtable.operators.order import CHUNK_CONF
-from numtable.plans import observations, readings_order, readings_stats, resampling
+from numtable.plans import models, observations, readings_order, readings_stats, resampling
 from oracle import assert_same, duck
 
 JOBS = [
@@ -24,6 +28,10 @@ JOBS = [
     (readings_order.argsort_positions, readings_order.ARGSORT_POSITIONS_SQL),
     (readings_order.head_tail, readings_order.HEAD_TAIL_SQL),
     (readings_order.position_slice, readings_order.POSITION_SLICE_SQL),
+    (readings_order.resize_series, readings_order.RESIZE_SERIES_SQL),
+    (readings_order.strict_monthly_totals, readings_order.STRICT_MONTHLY_TOTALS_SQL),
+    (models.logistic_model_comparison, models.LOGISTIC_MODEL_COMPARISON_SQL),
+    (readings_stats.describe_columns, readings_stats.DESCRIBE_COLUMNS_SQL),
     (readings_order.row_labels, readings_order.ROW_LABELS_SQL),
     (readings_stats.series_quantiles, readings_stats.SERIES_QUANTILES_SQL),
     (observations.label_encode, observations.LABEL_ENCODE_SQL),
@@ -70,3 +78,37 @@ def odd_partitioning(spark):
 @pytest.mark.parametrize("job,sql", [pytest.param(j, s, id=j.__name__) for j, s in JOBS[:6]])
 def test_same_answer_with_other_partition_counts(spark, mid_dir, con, odd_partitioning, job, sql):
     assert_same(job(spark, mid_dir), con, sql)
+
+
+def test_cut_inputs_keep_every_kind_of_key(spark):
+    """NULL, NaN and infinite numbers, texts and one constant value, in both directions and with NULLs at either end."""
+    x = [None, math.nan, math.inf, -math.inf, 0.0, 1.5, -2.0]
+    rows = [(i, i % 3 or None, x[i * 5 % 7], [None, "", "é", "b", "B"][i % 5], 7) for i in range(210)]
+    df = spark.createDataFrame(rows, "id int, g int, x double, t string, same int").repartition(4)
+    for name in ("x", "t", "same"):
+        for key in (order.Key(name), order.Key(name, False), order.Key(name, True, True), order.Key(name, False, False)):
+            for by in ([], ["g"]):
+                whole, cut = (order.positions(df, [key, "id"], by=by, rows_per_chunk=n) for n in (1000, 17))
+                assert {r["id"]: r["pos"] for r in whole.collect()} == {r["id"]: r["pos"] for r in cut.collect()}
+    whole, cut = (stats.exact_quantiles(df.where("not isnan(x) and abs(x) < 9"), by, "same", {"m": 0.5, "q": 0.33}, n) for n, by in ((1000, ["g"]), (5, ["g"])))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
+
+
+def test_smoothing_goes_on_across_batches_and_chunks(spark):
+    """Values made up for the test, with gaps at the start, in Arrow batches of seven rows."""
+    rng = random.Random(1)
+    rows = [(i, i % 3 or None, None if i < 12 or rng.random() < 0.3 else rng.random()) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, g int, x double")
+    want, last = {}, {}
+    for i, g, v in rows:
+        if v is not None:
+            last[g] = v if g not in last else 0.2 * v + 0.8 * last[g]
+        want[i] = last.get(g)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for limit in (1000, 23):
+            found = {r["id"]: r["ewm"] for r in order.ewm(df, ["g"], ["id"], "x", 0.2, rows_per_chunk=limit).collect()}
+            assert found == {i: v if v is None else pytest.approx(v) for i, v in want.items()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
