@@ -55,7 +55,10 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes of text, so that memory stays bounded."""
+    """The same rows in batches of about ``most`` bytes of text, so that memory stays bounded.
+
+    Memory that a batch no longer needs goes back to the system, as workers live on.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         start, held = 0, 0
@@ -66,3 +69,5 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) ->
             held += size
         if batch.num_rows > start:
             yield batch.slice(start)
+        del batch
+        pa.default_memory_pool().release_unused()

@@ -5,8 +5,10 @@ mixed with the uniform distribution.  The weight of the bigram depends on how
 frequent the word before is.  Weights are learned by expectation-maximisation
 on counts held out from the estimates.
 
-Documents are packed into blocks.  A block never needs the whole model: it
-asks for the n-grams that it contains, and Spark joins their total counts back.
+Documents are packed into blocks.  A block never needs the whole model.  It
+sends the sorted hashes of its words and pairs, with their counts, to as many
+parts as the corpus asks for; a part adds up the counts of all blocks and
+returns the totals in the order in which it got the hashes.
 """
 
 from __future__ import annotations
@@ -15,38 +17,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numtable.llm.common import body, read_table, slices, store
 from numtable.llm.words import mix, word_hashes
 
-#: Bytes of text in a block; one in HELD_OUT learning documents is held out to learn the weights.
-BLOCK, HELD_OUT = 16 << 20, 10
+#: Bytes of text in a block and for each part; one in HELD_OUT learning documents is held out to learn the weights.
+BLOCK, PART, HELD_OUT = 8 << 20, 8 << 20, 10
+#: Steps a factor of two in which frequencies of words, and ratios of estimates, are gathered.
+WORD_STEPS, RATIO_STEPS = 64, 8
 _END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds white space
+_ONE = np.uint64(1)
+_ALL = pa.struct([("tokens", pa.int64()), ("distinct", pa.int64()), ("held_tokens", pa.int64()),
+                  ("seen", pa.list_(pa.struct([("step", pa.int64()), ("n", pa.int64())])))])
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of the batch, each text closed by an end token, and where texts end."""
-    texts = [np.append(word_hashes(x), _END) for x in batch.column("text").to_pylist()]
-    return np.concatenate(texts), np.cumsum([len(t) for t in texts])
+class _Block:
+    """The tokens of a block of texts, each text closed by an end token."""
 
+    def __init__(self, data: bytes):
+        self.rows = pa.ipc.open_stream(data).read_next_batch()
+        texts = [np.append(word_hashes(x), _END) for x in self.rows.column("text").to_pylist()]
+        self.ends = np.cumsum([len(t) for t in texts])
+        tokens = np.concatenate(texts)
+        # A text starts after the end of another.  Words have even keys and pairs odd ones.
+        pairs = mix(mix(np.roll(tokens, 1)) + tokens)
+        self.keys, inverse = np.unique(np.concatenate([tokens & ~_ONE, pairs | _ONE]), return_inverse=True)
+        self.words, self.pairs = inverse[:len(tokens)], inverse[len(tokens):]
 
-def _per_token(batch: pa.RecordBatch, name: str, ends: np.ndarray) -> np.ndarray:
-    return np.repeat(batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64), np.diff(ends, prepend=0))
+    def counts(self, weight: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the texts that ``weight`` marks with 1."""
+        each = np.repeat(weight, np.diff(self.ends, prepend=0))
+        n = np.bincount(self.words, each, len(self.keys)) + np.bincount(self.pairs, each, len(self.keys))
+        return n.astype(np.int64)
 
 
-def _bigrams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the one before, and a key for the pair; a text starts after the end of another."""
-    before = np.concatenate([[_END], tokens[:-1]])
-    return before, mix(mix(before) + tokens)
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy()
 
 
-def _count(keys: np.ndarray, learn: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, a place of each, and how often they occur in learning and in held-out documents."""
-    names, place, inverse = np.unique(keys, return_index=True, return_inverse=True)
-    return names, place, np.bincount(inverse, learn, len(names)).astype(np.int64), np.bincount(inverse, learn * held, len(names)).astype(np.int64)
+def _in_order(totals: pa.Table, name: str) -> np.ndarray:
+    """Totals of a block's keys, put together from its parts."""
+    return _flat(totals.sort_by("part").column(name))
 
 
 def _em(seen: np.ndarray, first: np.ndarray, second: np.ndarray) -> float:
@@ -71,90 +87,102 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
     ``learn`` says so.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.expr(learn), F.lit(True)).cast("int").alias("learn"),
-                       (F.pmod(F.xxhash64(key), F.lit(HELD_OUT)) == 0).cast("int").alias("held"), body(text).alias("text"))
+    held = F.pmod(F.xxhash64(key), F.lit(HELD_OUT)) == 0
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.expr(learn), F.lit(True)).alias("learn"), body(text).alias("text"), held.alias("held"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", BLOCK):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(batch)
-            tokens, ends = _tokens(batch)
-            words, _, n, held = _count(tokens, _per_token(batch, "learn", ends), _per_token(batch, "held", ends))
-            data = sink.getvalue().to_pybytes()
-            yield pa.record_batch([pa.array([xxhash.xxh3_64_intdigest(data) - (1 << 63)]), pa.array([data], pa.binary()),
-                                   pa.array([words.view(np.int64)]), pa.array([n]), pa.array([held])], ["block", "data", "word", "n", "held"])
-
-    blocks = store(spark, docs.mapInArrow(pack, "block long, data binary, word array<long>, n array<long>, held array<long>"), "text-blocks")
-    listed = blocks.select("block", F.explode(F.arrays_zip("word", "n", "held")).alias("w")).select("block", "w.*")
-    words = store(spark, listed.groupBy("word").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "word-counts")
-    total, distinct, held_total = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("int")), F.sum("held")).first()
-    total, distinct, held_total = total or 0, distinct or 0, held_total or 0
-    kept = max(total - held_total, 1)
-
-    def unpack(data: bytes) -> pa.RecordBatch:
-        return pa.ipc.open_stream(data).read_next_batch()
-
-    def pairs(known: pa.Table, data: pa.Table) -> pa.Table:
-        rows = unpack(data.column("data")[0].as_py())
-        tokens, ends = _tokens(rows)
-        before, keys = _bigrams(tokens)
-        found, place, n, held = _count(keys, _per_token(rows, "learn", ends), _per_token(rows, "held", ends))
-        names = known.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(names)
-        first, second = (order[np.searchsorted(names[order], x[place])] for x in (before, tokens))
-        all_n, rest = known.column("n").to_numpy(), known.column("n").to_numpy() - known.column("held").to_numpy()
-        return pa.table({"block": np.full(len(found), known.column("block")[0].as_py()), "pair": found.view(np.int64), "n": n, "held": held,
-                         "before": all_n[first], "word": all_n[second],
-                         "before_rest": pa.array(rest[first], mask=held == 0), "word_rest": pa.array(rest[second], mask=held == 0)})
-
-    # Each pair carries the counts of its two words, also those without the held-out documents where the pair is held out.
-    known = listed.select("block", "word").join(words, "word").select("block", "word", "n", "held")
-    packed = blocks.select(F.col("block").alias("of"), "data")
-    bigrams = store(spark, known.groupBy("block").cogroup(packed.groupBy("of")).applyInArrow(
-        pairs, "block long, pair long, n long, held long, before long, word long, before_rest long, word_rest long"), "bigrams")
-    counts = store(spark, bigrams.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("held").alias("held"), F.max("before_rest").alias("before"),
-                                                      F.max("word_rest").alias("word")), "bigram-counts")
-
-    # Held-out words: c(w)/N against 1/(V+1), gathered by count.
-    seen = words.where("held > 0").groupBy((F.col("n") - F.col("held")).alias("rest")).agg(F.sum("held").alias("seen")).toArrow().to_pandas()
-    word_weight = _em(seen["seen"].to_numpy(), seen["rest"].to_numpy() / kept, np.full(len(seen), 1 / (distinct + 1)))
-
-    # Held-out bigrams by frequency of the word before, gathered by the ratio of both estimates in steps of 2^(1/8).
-    def estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = TaskContext.get().partitionId() << 32
         for batch in batches:
-            n, held, before, word = (batch.column(c).to_numpy() for c in ("n", "held", "before", "word"))
-            alone = word_weight * word / kept + (1 - word_weight) / (distinct + 1)
-            ratio = np.where(n > held, np.round(8 * np.log2(np.maximum((n - held) / before / alone, 1e-12))), -999)
-            yield pa.record_batch([pa.array(np.log2(before).astype(np.int64)), pa.array(ratio.astype(np.int64)), pa.array(held)], ["bucket", "ratio", "seen"])
+            aside = pc.and_(batch.column("learn"), batch.column("held"))
+            for odd, mask in ((0, pc.invert(aside)), (1, aside)):  # held-out texts have blocks of their own, with odd names
+                for part in slices(iter([batch.filter(mask)]), "text", BLOCK):
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                        writer.write_batch(part)
+                    yield pa.record_batch([pa.array([name + odd]), pa.array([part.nbytes]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "bytes", "data"])
+                    name += 2
+
+    blocks = store(spark, docs.mapInArrow(pack, "block long, bytes long, data binary"), "text-blocks")
+    shift = 64 - max((blocks.agg(F.sum("bytes")).first()[0] or 0) // PART, 1).bit_length()
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in zip(batch.column("block").to_pylist(), batch.column("data"), strict=True):
+                block = _Block(data.as_py())
+                n = block.counts(block.rows.column("learn").to_numpy(zero_copy_only=False).astype(np.float64))
+                part = (block.keys >> np.uint64(shift)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                lists = [pa.ListArray.from_arrays(pa.array(np.append(starts, len(part)), pa.int32()), pa.array(x)) for x in (block.keys.view(np.int64), n)]
+                yield pa.record_batch([pa.array(part[starts]), pa.repeat(name, len(starts)), *lists], ["part", "block", "keys", "n"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        sizes = np.diff(np.concatenate([[0], np.cumsum(pc.list_value_length(rows.column("keys")).to_numpy())]))
+        names, inverse = np.unique(_flat(rows.column("keys")).view(np.uint64), return_inverse=True)
+        given = _flat(rows.column("n"))
+        aside = np.repeat(rows.column("block").to_numpy() % 2, sizes)
+        n, held = (np.bincount(inverse, w, len(names)).astype(np.int64) for w in (given, given * aside))
+        word = names % np.uint64(2) == 0
+        # Held-out words by their frequency elsewhere, once for the whole part.
+        rest = (n - held)[word & (held > 0)]
+        steps, at = np.unique(np.where(rest > 0, np.round(WORD_STEPS * np.log2(np.maximum(rest, 1))), -1), return_inverse=True)
+        seen = np.bincount(at, held[word & (held > 0)], len(steps))
+        own = {"tokens": int(n[word].sum()), "distinct": int((n[word] > 0).sum()), "held_tokens": int(held[word].sum()),
+               "seen": [{"step": int(s), "n": int(k)} for s, k in zip(steps, seen, strict=True)]}
+        nothing = {"tokens": 0, "distinct": 0, "held_tokens": 0, "seen": []}
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "n": pa.ListArray.from_arrays(ends, pa.array(n[inverse])),
+                         "held": pa.ListArray.from_arrays(ends, pa.array(held[inverse])),
+                         "all": pa.array([own] + [nothing] * (len(sizes) - 1), _ALL)})
+
+    sent = blocks.select("block", "data").mapInArrow(send, "part long, block long, keys array<long>, n array<long>")
+    totals = store(spark, sent.groupBy("part").applyInArrow(
+        add_up, "block long, part long, n array<long>, held array<long>, "
+                "all struct<tokens: long, distinct: long, held_tokens: long, seen: array<struct<step: long, n: long>>>"), "gram-totals")
+    total, distinct, held_total = (v or 0 for v in totals.agg(F.sum("all.tokens"), F.sum("all.distinct"), F.sum("all.held_tokens")).first())
+    kept = max(total - held_total, 1)
 
-    ratios = counts.where("held > 0 and before > 0").mapInArrow(estimates, "bucket long, ratio long, seen long").groupBy("bucket", "ratio").agg(F.sum("seen").alias("seen")).toArrow().to_pandas()
-    learnt = {int(bucket): _em(rows["seen"].to_numpy(), np.where(rows["ratio"] > -999, 2.0 ** (rows["ratio"] / 8), 0), np.ones(len(rows)))
+    # Held-out words: c(w)/N against 1/(V+1).
+    seen = totals.select(F.inline("all.seen")).groupBy("step").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    rest = np.where(seen["step"] >= 0, 2.0 ** (seen["step"] / WORD_STEPS), 0)
+    word_weight = _em(seen["n"].to_numpy(), rest / kept, np.full(len(seen), 1 / (distinct + 1)))
+
+    # Held-out pairs by frequency of the word before, gathered by the ratio of both estimates.
+    def estimates(lookup: pa.Table, data: pa.Table) -> pa.Table:
+        block = _Block(data.column("data")[0].as_py())
+        rest = _in_order(lookup, "n") - _in_order(lookup, "held")
+        word, pair = rest[block.words], rest[block.pairs]
+        before = np.roll(word, 1)
+        alone = word_weight * word / kept + (1 - word_weight) / (distinct + 1)
+        ratio = np.where(pair > 0, np.round(RATIO_STEPS * np.log2(np.maximum(pair / np.maximum(before, 1) / alone, 1e-12))), -999)
+        cells, n = np.unique(np.stack([np.log2(np.maximum(before, 1)), ratio])[:, before > 0].astype(np.int64), axis=1, return_counts=True)
+        return pa.table({"bucket": cells[0], "ratio": cells[1], "seen": n})
+
+    def with_totals(odd: bool) -> tuple:
+        """Every block, or only those held out, beside its totals."""
+        mine = F.lit(True) if not odd else F.col("block") % 2 == 1
+        return totals.where(mine).select("block", "part", "n", "held").groupBy("block").cogroup(
+            blocks.where(mine).select(F.col("block").alias("of"), "data").groupBy("of"))
+
+    ratios = with_totals(True).applyInArrow(estimates, "bucket long, ratio long, seen long").groupBy("bucket", "ratio").agg(F.sum("seen").alias("seen")).toArrow().to_pandas()
+    learnt = {int(bucket): _em(rows["seen"].to_numpy(), np.where(rows["ratio"] > -999, 2.0 ** (rows["ratio"] / RATIO_STEPS), 0), np.ones(len(rows)))
               for bucket, rows in ratios.groupby("bucket")}
     # Frequencies that no held-out pair has take their weight from those next to them.
     weights = np.interp(np.arange(64), list(learnt), list(learnt.values())) if learnt else np.zeros(64)
 
     def score(lookup: pa.Table, data: pa.Table) -> pa.Table:
-        if not data.num_rows:
-            return pa.table({c: pa.array([], t) for c, t in zip(["id", "learn", "n_tokens", "n_known", "base_score", "score"],
-                                                                [pa.int64()] * 4 + [pa.float64()] * 2, strict=True)})
-        rows = unpack(data.column("data")[0].as_py())
-        tokens, ends = _tokens(rows)
-        names = lookup.column("pair").to_numpy()
-        order = np.argsort(names)
-        at = order[np.searchsorted(names[order], _bigrams(tokens)[1].view(np.int64))]
-        pair, context, count = (lookup.column(c).to_numpy()[at] for c in ("n", "before", "word"))
-        base = np.log10((count + 1) / (total + distinct + 1))
-        chance = word_weight * count / max(total, 1) + (1 - word_weight) / (distinct + 1)
-        weight = np.where(context > 0, weights[np.log2(np.maximum(context, 1)).astype(np.int64)], 0)
-        total_log = np.log10(weight * pair / np.maximum(context, 1) + (1 - weight) * chance)
-        starts = np.concatenate([[0], ends[:-1]])
-        return pa.table({"id": rows.column("id"), "learn": rows.column("learn").cast(pa.int64()), "n_tokens": ends - starts, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
-                         "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(total_log, starts)})
-
-    wanted = bigrams.select("block", "pair", "before", "word").join(counts.select("pair", "n"), "pair")
-    scored = wanted.groupBy("block").cogroup(packed.groupBy("of")).applyInArrow(
-        score, "id long, learn long, n_tokens long, n_known long, base_score double, score double")
+        block = _Block(data.column("data")[0].as_py())
+        n = _in_order(lookup, "n")
+        word, pair = n[block.words], n[block.pairs]
+        before = np.roll(word, 1)
+        base = np.log10((word + 1) / (total + distinct + 1))
+        chance = word_weight * word / max(total, 1) + (1 - word_weight) / (distinct + 1)
+        weight = np.where(before > 0, weights[np.log2(np.maximum(before, 1)).astype(np.int64)], 0)
+        whole = np.log10(weight * pair / np.maximum(before, 1) + (1 - weight) * chance)
+        starts = np.concatenate([[0], block.ends[:-1]])
+        return pa.table({"id": block.rows.column("id"), "learn": block.rows.column("learn"), "n_tokens": block.ends - starts,
+                         "n_known": np.add.reduceat((word > 0).astype(np.int64), starts), "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(whole, starts)})
+
+    scored = with_totals(False).applyInArrow(score, "id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
@@ -162,4 +190,4 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Per document of ``documents``: log10 probability under the model and under add-one unigrams, learnt from six sevenths of the keys."""
     learn = "crc32(cast(doc_id as string)) % 7 <> 2"
     found = score_texts(read_table(spark, base, "documents").select("doc_id", "text"), learn)
-    return found.select(F.col("id").alias("doc_id"), (F.col("learn") == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return found.select(F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -73,7 +73,7 @@ def _common(docs: DataFrame, n: int, percent: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 16 << 20):
-            found = [_prefix(shingles(x, n), percent, np.empty(0)) for x in batch.column("text").to_pylist()]
+            found = [_prefix(shingles(x.as_py(), n), percent, np.empty(0)) for x in batch.column("text")]
             members, counts = np.unique(np.concatenate(found), return_counts=True)
             often = counts >= max(3, batch.num_rows // 1000)
             yield pa.record_batch([pa.array(np.append(members[often].view(np.int64), 0)), pa.array(np.append(counts[often], 0)),

@@ -141,7 +141,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     Terms are the words whose document frequency in toxic examples stands out;
     their inverse document frequency is counted over all of ``docs``.  Rows of
     ``labels`` with a NULL key or label are not used; a key labelled twice and
-    texts that are equal count once, lest copies pass for evidence.  Without any labelled text the index is empty and every score is 0.
+    texts that are equal count once, lest copies pass for evidence, as toxic if
+    any of them is.  Without any labelled text the index is empty and every score is 0.
     """
     spark = docs.sparkSession
     known = labels.select(F.col(key).alias("key"), (F.col(label) > 0).cast("int").alias("label")).dropna().groupBy("key").agg(F.max("label").alias("label"))
@@ -150,7 +151,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     chosen = known.where("label = 1").orderBy(F.xxhash64("key"), "key").limit(examples).unionByName(
         known.where("label = 0").orderBy(F.xxhash64("key"), "key").limit(examples))
     # At most 2 * examples rows of two numbers, so that the texts need not be shuffled.
-    picked = docs.join(F.broadcast(chosen), docs[key] == chosen["key"]).select("key", "label", body(text).alias("text")).dropDuplicates(["text"])
+    texts = docs.select(F.col(key).alias("key"), body(text).alias("text"))
+    picked = texts.join(F.broadcast(chosen), "key").groupBy("text").agg(F.min("key").alias("key"), F.max("label").alias("label")).select("key", "label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hashes a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
