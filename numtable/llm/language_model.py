@@ -13,7 +13,7 @@ returns the totals in the order in which it got the hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +56,26 @@ class _Block:
         return n.astype(np.int64)
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy()
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts in one byte each, those from 255 on apart: most n-grams are rare."""
+    large = counts[counts >= 255]
+    return len(large).to_bytes(8, "little") + large.astype("<i8").tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _unpack(packed: Iterable[bytes]) -> np.ndarray:
+    """All counts of several packs in a row."""
+    out = []
+    for data in packed:
+        start = 8 + 8 * int.from_bytes(data[:8], "little")
+        counts = np.frombuffer(data, np.uint8, offset=start).astype(np.int64)
+        counts[counts == 255] = np.frombuffer(data[8:start], "<i8")
+        out.append(counts)
+    return np.concatenate(out)
 
 
 def _in_order(totals: pa.Table, name: str) -> np.ndarray:
     """Totals of a block's keys, put together from its parts."""
-    return _flat(totals.sort_by("part").column(name))
+    return _unpack(totals.sort_by("part").column(name).to_pylist())
 
 
 def _em(seen: np.ndarray, first: np.ndarray, second: np.ndarray) -> float:
@@ -112,15 +125,18 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
                 n = block.counts(block.rows.column("learn").to_numpy(zero_copy_only=False).astype(np.float64))
                 part = (block.keys >> np.uint64(shift)).astype(np.int64)
                 starts = np.flatnonzero(np.diff(part, prepend=-1))
-                lists = [pa.ListArray.from_arrays(pa.array(np.append(starts, len(part)), pa.int32()), pa.array(x)) for x in (block.keys.view(np.int64), n)]
-                yield pa.record_batch([pa.array(part[starts]), pa.repeat(name, len(starts)), *lists], ["part", "block", "keys", "n"])
+                cuts = list(zip(starts, [*starts[1:], len(part)], strict=True))
+                yield pa.record_batch([pa.array(part[starts]), pa.repeat(name, len(starts)), pa.array([block.keys[a:b].tobytes() for a, b in cuts]),
+                                       pa.array([_pack(n[a:b]) for a, b in cuts])], ["part", "block", "keys", "n"])
 
     def add_up(rows: pa.Table) -> pa.Table:
-        sizes = np.diff(np.concatenate([[0], np.cumsum(pc.list_value_length(rows.column("keys")).to_numpy())]))
-        names, inverse = np.unique(_flat(rows.column("keys")).view(np.uint64), return_inverse=True)
-        given = _flat(rows.column("n"))
-        aside = np.repeat(rows.column("block").to_numpy() % 2, sizes)
-        n, held = (np.bincount(inverse, w, len(names)).astype(np.int64) for w in (given, given * aside))
+        packed = rows.column("keys").to_pylist()
+        ends = np.cumsum([len(k) // 8 for k in packed])
+        names, inverse = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_inverse=True)
+        given = _unpack(rows.column("n").to_pylist())
+        aside = rows.column("block").to_numpy() % 2 == 1
+        apart = np.repeat(aside, np.diff(ends, prepend=0))
+        n, held = (np.bincount(inverse, w, len(names)).astype(np.int64) for w in (given, given * apart))
         word = names % np.uint64(2) == 0
         # Held-out words by their frequency elsewhere, once for the whole part.
         rest = (n - held)[word & (held > 0)]
@@ -129,14 +145,14 @@ def score_texts(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "t
         own = {"tokens": int(n[word].sum()), "distinct": int((n[word] > 0).sum()), "held_tokens": int(held[word].sum()),
                "seen": [{"step": int(s), "n": int(k)} for s, k in zip(steps, seen, strict=True)]}
         nothing = {"tokens": 0, "distinct": 0, "held_tokens": 0, "seen": []}
-        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "n": pa.ListArray.from_arrays(ends, pa.array(n[inverse])),
-                         "held": pa.ListArray.from_arrays(ends, pa.array(held[inverse])),
-                         "all": pa.array([own] + [nothing] * (len(sizes) - 1), _ALL)})
+        each = list(zip([0, *ends[:-1]], ends, strict=True))
+        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "n": pa.array([_pack(n[inverse[a:b]]) for a, b in each]),
+                         "held": pa.array([_pack(held[inverse[a:b]]) if odd else None for (a, b), odd in zip(each, aside, strict=True)], pa.binary()),
+                         "all": pa.array([own] + [nothing] * (len(each) - 1), _ALL)})
 
-    sent = blocks.select("block", "data").mapInArrow(send, "part long, block long, keys array<long>, n array<long>")
+    sent = blocks.select("block", "data").mapInArrow(send, "part long, block long, keys binary, n binary")
     totals = store(spark, sent.groupBy("part").applyInArrow(
-        add_up, "block long, part long, n array<long>, held array<long>, "
+        add_up, "block long, part long, n binary, held binary, "
                 "all struct<tokens: long, distinct: long, held_tokens: long, seen: array<struct<step: long, n: long>>>"), "gram-totals")
     total, distinct, held_total = (v or 0 for v in totals.agg(F.sum("all.tokens"), F.sum("all.distinct"), F.sum("all.held_tokens")).first())
     kept = max(total - held_total, 1)
