@@ -13,7 +13,7 @@ from numtable.operators import matrix as mx
 from numtable.operators import order as od
 from numtable.operators import sampling
 from numtable.plans import readings_columns
-from numtable.streaming.readings import latest_per_key
+from numtable.streaming.readings import read_partials
 
 
 def series(spark, values, name="x"):
@@ -261,10 +261,11 @@ def test_masked_filter_reaches_the_scan(spark, small_dir):
     assert "GreaterThan(a,60.0)" in plan
 
 
-def test_update_log_skips_unfinished_attempts(spark, tmp_path):
+def test_partials_count_each_batch_once(spark, tmp_path):
+    """Made up: a second write of batch 1 that was cut off, and a batch 2 that was replayed after it had been written."""
     schema = "k int, n int"
-    spark.createDataFrame([(1, 1), (2, 1)], schema).write.parquet(f"{tmp_path}/batch_id=0/attempt=a1")
-    spark.createDataFrame([(1, 2)], schema).write.parquet(f"{tmp_path}/batch_id=1/attempt=a1")
-    spark.createDataFrame([(1, 9), (2, 9)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{tmp_path}/batch_id=1/attempt=a2")  # made up: a write that was cut off
-    assert {tuple(r) for r in latest_per_key(spark, str(tmp_path), ["k"]).collect()} == {(1, 2), (2, 1)}
+    for batch, attempt, rows, ended in ((0, "a1", [(1, 1), (2, 1)], "true"), (1, "a1", [(1, 2)], "true"), (1, "a2", [(1, 9), (2, 9)], "false"),
+                                        (2, "a1", [(2, 5)], "true"), (2, "a2", [(2, 5)], "true")):
+        writer = spark.createDataFrame(rows, schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", ended)
+        writer.parquet(f"{tmp_path}/batch_id={batch}/attempt={attempt}")
+    assert sorted(tuple(r) for r in read_partials(spark, str(tmp_path)).select("k", "n").collect()) == [(1, 1), (1, 2), (2, 1), (2, 5)]
