@@ -1,15 +1,17 @@
 """Remove repeated passages: runs of consecutive sentences that occur more than once in the collection.
 
-Long sentences are cut every few words from their start, so that copies of a
-passage are cut alike.  Every run of several consecutive pieces is hashed and
-counted over all documents; pieces covered by a repeated run go, except in the
-run's first occurrence.
+Long sentences are also cut after words chosen by their hash, so that copies of
+a passage are cut alike wherever they start.  Every run of several consecutive
+pieces is hashed and counted over all documents; where the pieces are short, a
+run takes in more of them until it is long enough to be a passage.  Pieces
+covered by a repeated run go, except in the run's first occurrence.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -18,70 +20,111 @@ from pyspark.sql import functions as F
 
 from numtable.llm.common import body, read_table, slices, store
 
-#: Consecutive pieces in a run, most words in a piece, and fewest words in a run that counts as a passage.
-RUN, PIECE_WORDS, RUN_WORDS = 3, 8, 12
+#: Fewest consecutive pieces and fewest words in a run, one in how many words ends a piece, and most words in a piece.
+RUN, RUN_WORDS, CUT, PIECE_WORDS = 3, 12, 7, 24
 
-_sentence = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+$").findall
-_piece = re.compile(r"\s*(?:\S+\s*){1,%d}|\s+$" % PIECE_WORDS).findall
+_sentence = re.compile(r"[^.!?\n。！？]*[.!?\n。！？]+\s*|[^.!?\n。！？]+$").findall
+#: Chinese and Japanese have no spaces: each of their characters counts as a word.
+_word = re.compile(r"\s*(?:[\u3040-\u30ff\u3400-\u9fff]|[^\s\u3040-\u30ff\u3400-\u9fff]+)\s*|\s+").findall
+
+
+def _pieces(text: str) -> Iterator[list[str]]:
+    """The words of each piece, with the white space around them."""
+    for sentence in _sentence(text):
+        held: list[str] = []
+        for word in _word(sentence):
+            held.append(word)
+            if len(held) == PIECE_WORDS or crc32(word.strip().encode()) % CUT == 0:
+                yield held
+                held = []
+        if held:
+            yield held
 
 
 def pieces(text: str) -> list[str]:
     """The text in order, cut after sentences and within long ones; joined they are the text."""
-    return [p for s in _sentence(text) for p in _piece(s)]
+    return ["".join(words) for words in _pieces(text)]
 
 
-def _runs(text: str) -> Iterator[tuple[int, int]]:
-    """Position and hash of every run; white space does not matter."""
-    parts = [p.split() for p in pieces(text)]
-    for i in range(len(parts) - RUN + 1):
-        words = [w for part in parts[i:i + RUN] for w in part]
-        if len(words) >= RUN_WORDS:
-            yield i, xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
+def _runs(text: str) -> Iterator[tuple[int, int, int]]:
+    """First piece, number of pieces and hash of every run; white space does not matter.
+
+    Runs are the shortest ones from each piece on and the shortest ones up to
+    each piece, so that together they cover all of a repeated passage.
+    """
+    words: list[str] = []
+    ends = [0]  # words before each piece
+    for piece in _pieces(text):
+        words += [w for x in piece if (w := x.strip())]
+        ends.append(len(words))
+    n = len(ends) - 1
+    spans = set()
+    stop = 0
+    for start in range(n):  # forwards
+        stop = max(stop, start + RUN)
+        while stop <= n and ends[stop] - ends[start] < RUN_WORDS:
+            stop += 1
+        if stop > n:
+            break
+        spans.add((start, stop))
+    start = n
+    for stop in range(n, 0, -1):  # backwards
+        start = min(start, stop - RUN)
+        while start >= 0 and ends[stop] - ends[start] < RUN_WORDS:
+            start -= 1
+        if start < 0:
+            break
+        spans.add((start, stop))
+    for start, stop in sorted(spans):
+        yield start, stop - start, xxhash.xxh3_64_intdigest(" ".join(words[ends[start]:ends[stop]])) - (1 << 63)
 
 
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_pieces, removed, text)`` per row: positions of the pieces removed, and the text that stays.
 
     The first occurrence of a run, by key and position, stays where it stands
-    unless another run takes it.  NULL and empty texts stay empty.  Rows that
-    repeat a key count as one document: they lose the same pieces.  Rows with a
-    NULL key are left as they are and take nothing from others.
+    unless another run takes it.  NULL and empty texts stay empty,
+    and texts shorter than a run stay whole.  Rows that repeat a key count as one
+    document: they lose the same pieces.  Rows with a NULL key are left as they
+    are and take nothing from others.  Other columns do not matter.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), body(text).alias("text"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            ids, at, hashes = [], [], []
+            ids, at, sizes, hashes = [], [], [], []
             for i, x in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                for position, digest in _runs(x):
+                for position, size, digest in _runs(x):
                     ids.append(i)
                     at.append(position)
+                    sizes.append(size)
                     hashes.append(digest)
-            yield pa.record_batch([pa.array(hashes, pa.int64()), pa.array(ids, pa.int64()), pa.array(at, pa.int32())], ["run", "id", "at"])
+            yield pa.record_batch([pa.array(hashes, pa.int64()), pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(sizes, pa.int32())],
+                                  ["run", "id", "at", "size"])
 
-    found = store(spark, docs.where("id is not null").mapInArrow(runs, "run long, id long, at int"), "sentence-runs")
+    found = store(spark, docs.where("id is not null").mapInArrow(runs, "run long, id long, at int, size int"), "sentence-runs")
     first = found.groupBy("run").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1").select("run", "first_id")
     repeated = store(spark, found.join(first, "run"), "repeated-runs")
     # Within the first document only the first of its occurrences stays.
     opening = repeated.where("id = first_id").groupBy("run").agg(F.min("at").alias("first_at"))
-    later = repeated.where("id <> first_id").select("id", "at").unionByName(
-        repeated.where("id = first_id").join(opening, "run").where("at > first_at").select("id", "at"))
-    gone = later.groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("starts"))  # at most one for each piece of the document
+    later = repeated.where("id <> first_id").select("id", "at", "size").unionByName(
+        repeated.where("id = first_id").join(opening, "run").where("at > first_at").select("id", "at", "size"))
+    gone = later.groupBy("id").agg(F.collect_set(F.struct("at", "size")).alias("runs"))  # at most two for each piece of the document
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             counts, removed, texts = [], [], []
-            for x, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist(), strict=True):
+            for x, gone in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
                 parts = pieces(x)
-                drop = {i for s in starts or () for i in range(s, s + RUN)}
+                drop = {i for r in gone or () for i in range(r["at"], r["at"] + r["size"])}
                 counts.append(len(parts))
                 removed.append(sorted(drop))
                 texts.append("".join([p for i, p in enumerate(parts) if i not in drop]) if drop else x)
             yield pa.record_batch([batch.column("id"), pa.array(counts, pa.int32()), pa.array(removed, pa.list_(pa.int32())), pa.array(texts, pa.string())],
                                   ["id", "n_pieces", "removed", "text"])
 
-    return docs.join(gone, "id", "left").select("id", "text", "starts").mapInArrow(cut, "id long, n_pieces int, removed array<int>, text string")
+    return docs.join(gone, "id", "left").select("id", "text", "runs").mapInArrow(cut, "id long, n_pieces int, removed array<int>, text string")
 
 
 def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:

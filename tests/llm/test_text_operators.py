@@ -134,6 +134,30 @@ def test_repeated_passages_keep_the_first(spark):
     assert "".join(passages.pieces(texts[1])) == texts[1]
 
 
+def test_repeated_passages_of_short_sentences_and_shifted_copies(spark):
+    """Made-up texts: a copied dialogue, a copy inside an unpunctuated stretch, and Japanese without spaces."""
+    rng = random.Random(3)
+
+    def word() -> str:
+        return "".join(rng.choices("abcdefghij", k=6))
+
+    talk = " ".join(f"{word()} {word()}." for _ in range(12)) + " "
+    stretch = " ".join(word() for _ in range(120)) + " "
+    kana = "".join(chr(rng.randrange(0x3041, 0x3090)) for _ in range(150))
+    own = [" ".join(word() for _ in range(30)) + " " for _ in range(3)]
+    texts = [talk, "Hello. " + talk, own[0] + stretch, own[1] + stretch + own[2], kana, "ねこ" + kana, " \n", "x" * 100_000]
+    frame = spark.createDataFrame([*enumerate(texts), (1, texts[1]), (None, talk)], "doc_id long, text string")
+    rows = passages.drop_repeated_passages(frame).collect()
+    found = {r["id"]: r["text"] for r in rows}
+    assert len(rows) == len(texts) + 2 and found[None] == talk
+    assert {i: found[i] for i in (0, 2, 4, 6, 7)} == {i: texts[i] for i in (0, 2, 4, 6, 7)}
+    assert found[1] == "Hello. "
+    # A piece that reaches over the copy's edge stays.
+    assert own[1] in found[3] and own[2] in found[3] and len(found[3].split()) < 60 + 2 * passages.PIECE_WORDS
+    assert found[5].startswith("ねこ") and len(found[5]) < 2 + 2 * passages.PIECE_WORDS
+    assert passages.drop_repeated_passages(frame.limit(0)).count() == 0
+
+
 def test_language_model_counts(docs, rows):
     found = language_model.score_texts(docs, "doc_id % 7 <> 2").collect()
     tokens = {r[0]: [*(r[1] or "").lower().split(), None] for r in rows}
