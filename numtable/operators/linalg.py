@@ -95,15 +95,21 @@ def read_dense(cells: DataFrame, size: int | None = None) -> np.ndarray:
     return m
 
 
-def linear_map(v: Column, m: np.ndarray) -> Column:
-    """The array M v for a fixed matrix M, with M's entries as literals."""
+def from_upper(m: np.ndarray) -> np.ndarray:
+    """The symmetric matrix with the upper triangle of ``m``."""
+    return np.triu(m) + np.triu(m, 1).T
+
+
+def linear_map(v: Column, m: np.ndarray, alpha: float = 1.0, beta: float = 0.0, y: Column | None = None) -> Column:
+    """The array alpha M v + beta y for a fixed matrix M, with M's entries as literals; no ``y`` adds nothing."""
     out = []
+    m = alpha * m
     for r in range(m.shape[0]):
         acc = None
         for k in range(m.shape[1]):
             term = F.lit(float(m[r, k])) * v[k]
             acc = term if acc is None else acc + term
-        out.append(acc)
+        out.append(acc if y is None else acc + F.lit(float(beta)) * y[r])
     return F.array(*out)
 
 

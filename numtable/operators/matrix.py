@@ -79,8 +79,22 @@ def mirror_lower(cells: DataFrame, key: str = KEY) -> DataFrame:
     return lo.unionByName(transpose(lo.filter(F.col("i") > F.col("j")), key))
 
 
-def matmul(a: DataFrame, b: DataFrame, key: str = KEY, b_key: str | None = None) -> DataFrame:
-    """C = A B for every pair (a.key, b_key): C(i, j) = sum over k of A(i, k) B(k, j).
+def upper(cells: DataFrame) -> DataFrame:
+    """Cells on or above the diagonal (the stored upper triangle)."""
+    return cells.filter(F.col("i") <= F.col("j"))
+
+
+def mirror_upper(cells: DataFrame, key: str = KEY) -> DataFrame:
+    """The symmetric matrix read from the upper triangle."""
+    return mirror_lower(transpose(cells, key), key)
+
+
+def matmul(a: DataFrame, b: DataFrame, key: str = KEY, b_key: str | None = None,
+           alpha: float = 1.0, beta: float = 0.0, c: DataFrame | None = None) -> DataFrame:
+    """alpha A B + beta C for every pair (a.key, b_key); (A B)(i, j) = sum over k of A(i, k) B(k, j).
+
+    ``c`` holds the added matrix under the pair's key, in the product's shape;
+    its cells join the same grouped sum, so they cost no further shuffle.
 
     ``b`` carries the pairing column ``b_key`` (default: the same key), so one
     matrix may be the right factor of several pairs.  The product is a join
@@ -90,8 +104,12 @@ def matmul(a: DataFrame, b: DataFrame, key: str = KEY, b_key: str | None = None)
     b_key = b_key or key
     left = a.select(F.col(key).alias("_pair"), "i", F.col("j").alias("_k"), F.col("x").alias("_a"))
     right = b.select(F.col(b_key).alias("_pair"), F.col("i").alias("_k"), "j", F.col("x").alias("_b"))
-    return left.join(right, ["_pair", "_k"]).groupBy("_pair", "i", "j").agg(
-        F.sum(F.col("_a") * F.col("_b")).alias("x")).withColumnRenamed("_pair", key)
+    terms = left.join(right, ["_pair", "_k"]).select("_pair", "i", "j", (F.col("_a") * F.col("_b")).alias("x"))
+    if alpha != 1.0:
+        terms = terms.withColumn("x", alpha * F.col("x"))
+    if c is not None:
+        terms = terms.unionByName(c.select(F.col(key).alias("_pair"), "i", "j", (beta * F.col("x")).alias("x")))
+    return terms.groupBy("_pair", "i", "j").agg(F.sum("x").alias("x")).withColumnRenamed("_pair", key)
 
 
 def gram_lower(cells: DataFrame, shape: DataFrame, key: str = KEY) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from numtable.functions import is_missing, nan_to_null
+from numtable.functions import is_missing, nan_to_null, safe_div
 
 
 def _require(df: DataFrame, names: Sequence[str]) -> None:
@@ -51,6 +51,26 @@ def remove_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def scalar_arithmetic(df: DataFrame, ops: dict[str, float], keep: Sequence[str] = (),
+                      cols: Sequence[str] | None = None) -> DataFrame:
+    """Arithmetic with one constant on all numeric columns: one row per input row and operation.
+
+    ``ops`` gives the constant of each of ``add``, ``subtract``, ``multiply``
+    and ``divide``.  ``keep`` names the columns carried along unchanged and
+    ``cols`` the ones worked on (default: every other numeric column).  NULL,
+    NaN and division by zero give NULL in that column only.
+    """
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType) and f.name not in keep]
+    cols = numeric if cols is None else list(cols)
+    _require(df, [*keep, *cols])
+    work = {"add": lambda x, k: x + k, "subtract": lambda x, k: x - k, "multiply": lambda x, k: x * k, "divide": safe_div}
+    if unknown := set(ops) - set(work):
+        raise ValueError(f"unknown operation(s): {sorted(unknown)}")
+    rows = [F.struct(F.lit(op).alias("op"), *[
+        work[op](nan_to_null(f"`{c}`").cast("double"), F.lit(float(k))).alias(c) for c in cols]) for op, k in ops.items()]
+    return df.select(*[F.col(f"`{c}`") for c in keep], F.inline(F.array(*rows)))
+
+
 def missing_map(df: DataFrame, key: Sequence[str], cols: Sequence[str],
                 name: str = "column", flag: str = "is_missing") -> DataFrame:
     """One row per key and column: whether the value is NULL or NaN."""

@@ -7,6 +7,8 @@ reports the others and stores them as a quarantine table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -366,6 +368,51 @@ group by lt.matrix_id, lt.i, b.j
 """
 
 
+def scaled_matrix_products(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Scaled products of square A and its partner B, with a scaled matrix added, reading A's upper triangle.
+
+    general 2AB - 0.5B, symmetric 2SB - 0.5B, triangular 2UB, triangular_t 2U'B,
+    and gram 2AA' - 0.5A on and above the diagonal with A below it.  The checked
+    cells of A and B are stored once and serve all five.
+    """
+    out = out_dir or run_dir(spark, "scaled_matrix_products")
+    factors = []
+    for name, cells in zip("ab", _square_with_partner(spark, base), strict=True):
+        cells.write.mode("error").parquet(f"{out}/{name}")
+        factors.append(spark.read.parquet(f"{out}/{name}"))
+    a, b = factors
+    u = mx.upper(a)
+    gram = mx.upper(mx.matmul(a, mx.transpose(a), alpha=2.0, beta=-0.5, c=a))
+    products = {
+        "general": mx.matmul(a, b, alpha=2.0, beta=-0.5, c=b),
+        "symmetric": mx.matmul(mx.mirror_upper(a), b, alpha=2.0, beta=-0.5, c=b),
+        "triangular": mx.matmul(u, b, alpha=2.0),
+        "triangular_t": mx.matmul(mx.transpose(u), b, alpha=2.0),
+        "gram": gram.unionByName(a.filter(F.col("i") > F.col("j"))),
+    }
+    parts = [cells.select(K, F.lit(name).alias("product"), "i", "j", "x") for name, cells in products.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+SCALED_MATRIX_PRODUCTS_SQL = SQUARE_PAIRS_SQL + """,
+a as (select c.matrix_id, i, j, x from cc c join sp using (matrix_id)),
+b as (select sp.matrix_id, i, j, x from sp join cc c on c.matrix_id = sp.partner_id),
+f as (select 'general' product, * from a
+      union all select 'symmetric', * from a where i <= j
+      union all select 'symmetric', matrix_id, j, i, x from a where i < j
+      union all select 'triangular', * from a where i <= j
+      union all select 'triangular_t', matrix_id, j, i, x from a where i <= j),
+p as (select f.matrix_id, product, f.i, b.j, 2 * sum(f.x * b.x) x
+      from f join b on b.matrix_id = f.matrix_id and b.i = f.j group by all)
+select p.matrix_id, product, p.i, p.j, case when product in ('general', 'symmetric') then p.x - 0.5 * b.x else p.x end x
+from p join b using (matrix_id, i, j)
+union all
+select a.matrix_id, 'gram', a.i, a.j, case when a.i > a.j then a.x else 2 * g.x - 0.5 * a.x end
+from a join (select l.matrix_id, l.i, r.i j, sum(l.x * r.x) x
+             from a l join a r on r.matrix_id = l.matrix_id and r.j = l.j group by all) g using (matrix_id, i, j)
+"""
+
+
 def _status_rows(status: DataFrame, inverse: DataFrame) -> DataFrame:
     """Inverse cells of ok matrices, one NULL row for every other status."""
     other = status.filter(F.col("status") != "ok").select(

@@ -107,6 +107,22 @@ select reading_id, a + b "add", a - b sub, a * b mul, case when b <> 0 then a /
 """
 
 
+def table_scalar_arithmetic(spark: SparkSession, base: str) -> DataFrame:
+    """Every numeric column of readings plus 1, less 1, times 2 and halved: one row per reading and operation."""
+    r = _r(spark, base, ["reading_id", "a", "b", "c", "d"])
+    return table.scalar_arithmetic(r, {"add": 1, "subtract": 1, "multiply": 2, "divide": 2}, keep=["reading_id"])
+
+
+TABLE_SCALAR_ARITHMETIC_SQL = f"""
+with r as (select reading_id, case when isnan(a) then null else a end a, case when isnan(b) then null else b end b,
+                  case when isnan(c) then null else c end c, case when isnan(d) then null else d end d from {DEDUP_SQL})
+select reading_id, 'add' op, a + 1 a, b + 1 b, c + 1 c, d + 1 d from r
+union all select reading_id, 'subtract', a - 1, b - 1, c - 1, d - 1 from r
+union all select reading_id, 'multiply', a * 2, b * 2, c * 2, d * 2 from r
+union all select reading_id, 'divide', a / 2, b / 2, c / 2, d / 2 from r
+"""
+
+
 def elementwise_math(spark: SparkSession, base: str) -> DataFrame:
     """Square root and log of c, e^(a/100); NULL where undefined or overflowing."""
     r = _r(spark, base, ["reading_id", "a", "c"])

@@ -109,6 +109,31 @@ select matrix_id, i, null, null from (select distinct * from mat_rows) where not
 """
 
 
+def scaled_vector_products(spark: SparkSession, base: str) -> DataFrame:
+    """2Mv - 0.5v and 2Sv - 0.5v, Uv and U'v per valid row: M the basis, U its upper triangle, S symmetric from U."""
+    m, v = _basis(spark, base), F.col("v")
+    u = np.triu(m)
+    forms = {"general": linalg.linear_map(v, m, 2.0, -0.5, v), "symmetric": linalg.linear_map(v, linalg.from_upper(m), 2.0, -0.5, v),
+             "triangular": linalg.linear_map(v, u), "triangular_t": linalg.linear_map(v, u.T)}
+    ok = mx.valid_row(v, WIDTH)
+    return _rows(spark, base).select(K, "i", *[F.when(ok, y).alias(name) for name, y in forms.items()])
+
+
+SCALED_VECTOR_PRODUCTS_SQL = f"""
+with r as (select * from (select distinct * from mat_rows) where {VALID_SQL}),
+y as (select r.matrix_id, r.i, m.i k,
+        2 * sum(m.x * v[m.j + 1]) - 0.5 * any_value(v[m.i + 1]) g,
+        2 * sum(case when m.i <= m.j then m.x else t.x end * v[m.j + 1]) - 0.5 * any_value(v[m.i + 1]) s,
+        sum(case when m.i <= m.j then m.x else 0 end * v[m.j + 1]) u,
+        sum(case when m.i >= m.j then t.x else 0 end * v[m.j + 1]) w
+      from r, basis_cells m join basis_cells t on t.i = m.j and t.j = m.i group by r.matrix_id, r.i, m.i)
+select matrix_id, i, list(g order by k) general, list(s order by k) "symmetric", list(u order by k) triangular, list(w order by k) triangular_t
+from y group by matrix_id, i
+union all
+select matrix_id, i, null, null, null, null from (select distinct * from mat_rows) where not ({VALID_SQL})
+"""
+
+
 def transposed_matvec(spark: SparkSession, base: str) -> DataFrame:
     """X' w per matrix over its valid rows, with w[i] = 1 / (i + 1).
 

@@ -3,12 +3,16 @@
 Documents are parsed with Spark's VARIANT type (``try_parse_json``), which
 keeps each value's JSON type, so the layout can be validated exactly and
 cells converted by type without any per-document Python.  Invalid JSON
-(including truncated text and duplicate keys) parses to NULL.
+(including truncated text) parses to NULL.  A key that an object repeats is
+valid JSON, but Spark refuses it unless the query runs in ``repeated_keys``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numtable.functions import finite_or_null, parse_decimal_text
@@ -16,6 +20,21 @@ from numtable.functions import finite_or_null, parse_decimal_text
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+#: Spark's setting for JSON objects that repeat a key.
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Within this block JSON objects may repeat a key; its last value counts."""
+    before = spark.conf.get(DUPLICATE_KEYS, "false")
+    spark.conf.set(DUPLICATE_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DUPLICATE_KEYS, before)
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed document ``_v`` and a rejection ``reason`` (NULL when accepted)."""
     v = F.try_parse_json(F.col(body))

@@ -123,17 +123,11 @@ def test_split_rules_on_made_up_records(spark):
 
 
 def _decode(body):
-    def pairs(items):
-        keys = [k for k, _ in items]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(items)
-
     def bad_constant(name):
         raise ValueError(name)
 
     try:
-        return json.loads(body, object_pairs_hook=pairs, parse_constant=bad_constant)
+        return json.loads(body, parse_constant=bad_constant)
     except ValueError:
         return None
 
@@ -191,6 +185,44 @@ def test_made_up_split_document(spark):
                    (1, 2, 0, "a", 7.0), (1, 2, 1, "b", None)]
 
 
+def test_json_documents_may_repeat_a_key(spark, tmp_path):
+    """Made-up documents: a repeated extra key, a repeated data key (the last counts), and broken text."""
+    bodies = ['{"note":1,"columns":["a"],"data":[[1]],"note":2}', '{"columns":["a"],"data":[[1]],"data":[[5]]}', '{"columns":["a"],"data":[[1]']
+    spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string").write.parquet(str(tmp_path / "json_docs.parquet"))
+    cells = ingest.json_split_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in cells.collect()) == [(0, 0, 0, "a", 1.0), (1, 0, 0, "a", 5.0)]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out/rejected")).collect()] == [(2, "invalid_json")]
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_file_statistics_match_plain_parser(spark, request, which, tmp_path):
+    base = request.getfixturevalue(which)
+    columns = {}
+    for (file_id, _, col_no), (name, value) in expected_numeric_cells(base).items():
+        columns.setdefault((file_id, col_no, name), []).append(value)
+    got = {(r.file_id, r.col_no, r.col_name): r for r in ingest.export_file_statistics(spark, base, str(tmp_path)).collect()}
+    assert got.keys() == columns.keys()
+    for key, cells in columns.items():
+        r, have = got[key], pd.Series([v for v in cells if v is not None], dtype=float)
+        assert (r.n_records, r.n) == (len(cells), len(have))
+        if not len(have):
+            assert (r.mean, r.std, r.min, r.median, r.max) == (None, 0.0, None, None, None)
+            continue
+        want = (have.mean(), have.std() if len(have) > 1 else 0.0, have.min(), have.median(), have.max())
+        assert (r.mean, r.std, r.min, r.median, r.max) == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_file_statistics_of_made_up_files(spark, tmp_path):
+    """Made-up exports: surplus and missing fields under a header, no header, and a header without records."""
+    files = spark.createDataFrame([(1, ",", True, 1), (2, ",", False, 0), (3, ",", True, 0)],
+                                  "file_id long, delimiter string, has_header boolean, skip_rows int")
+    texts = {1: ["skipped", "x,y", "1,a,9", "3", "", "3,5"], 2: ["4", "2,7"], 3: ["x,y"]}
+    lines = spark.createDataFrame([(f, i, t) for f, ts in texts.items() for i, t in enumerate(ts)], "file_id long, line_no long, line string")
+    got = sorted(tuple(r) for r in ingest.file_statistics(files, lines, str(tmp_path)).collect())
+    assert got == [(1, 0, "x", 3, 3, pytest.approx(7 / 3), pytest.approx(math.sqrt(4 / 3)), 1.0, 3.0, 3.0), (1, 1, "y", 3, 1, 5.0, 0.0, 5.0, 5.0, 5.0),
+                   (2, 0, "column_0", 2, 2, 3.0, pytest.approx(math.sqrt(2)), 2.0, 3.0, 4.0), (2, 1, "column_1", 2, 1, 7.0, 0.0, 7.0, 7.0, 7.0)]
+
+
 def test_csv_export_reads_back_exactly(spark, mid_dir, tmp_path):
     import csv
     import io
