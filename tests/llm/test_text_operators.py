@@ -242,3 +242,24 @@ def test_licences(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["id"]: [x["family"] for x in r["licences"]] for r in licences.find_licences(frame, licences.fit(frame)).collect()}
     assert found == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: [], 5: []}
+
+
+def test_licences_over_several_lines_and_several_in_one(spark):
+    """Made-up files with well-known headers wrapped as usual, two licences in one line, and related variants."""
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    gpl = "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3"
+    mpl = "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy"
+    both = "Licensed under the Apache License, Version 2.0 or under the MIT License, at your choice."
+    apart = "Redistribution and use in source and binary forms\n\nwith or without modification, are permitted"
+    texts = {0: (f"A title\n{bsd}", {("BSD", 1)}), 1: (gpl, {("GPL", 0)}), 2: (mpl, {("MPL-2.0", 0)}), 3: (both, {("Apache-2.0", 0), ("MIT", 0)}),
+             4: ("Licensed under CC BY-NC 4.0.", {("CC-BY-NC", 0)}), 5: ("Licensed under CC BY 4.0.", {("CC-BY", 0)}), 6: (apart, set()),
+             7: ("Licensed under the GNU Lesser General Public License, version 3.", {("LGPL", 0)}), 8: ("the public use of source and forms " * 20_000, set()),
+             9: ("Released under the MIT License.\n" * 2 + "text\n", {("MIT", 0), ("MIT", 1)})}
+    plain = [(100 + i, f"The weather on day {i} was fine and the {w} sang.\nMore of it.") for i, w in enumerate(["birds", "children", "choir"] * 20)]
+    frame = spark.createDataFrame([(i, t, "x", "y") for i, t in [*((i, t) for i, (t, _) in texts.items()), *plain, (0, texts[0][0]), (None, None)]],
+                                  "doc_id long, text string, id string, licences string")
+    rows = licences.find_licences(frame, licences.fit(frame)).collect()
+    assert len(rows) == len(texts) + len(plain) + 2
+    for r in rows:
+        assert {(x["family"], x["paragraph"]) for x in r["licences"]} == texts.get(r["id"], ("", set()))[1], r
+    assert licences.find_licences(frame.limit(0), licences.fit(frame.limit(0))).count() == 0
