@@ -23,27 +23,35 @@ from numtable.llm.common import body, read_table, slices, store
 #: Fewest consecutive pieces and fewest words in a run, one in how many words ends a piece, and most words in a piece.
 RUN, RUN_WORDS, CUT, PIECE_WORDS = 3, 12, 7, 24
 
-_sentence = re.compile(r"[^.!?\n。！？]*[.!?\n。！？]+\s*|[^.!?\n。！？]+$").findall
+#: Characters that end a sentence at the end of a word.
+STOPS = frozenset(".!?。！？")
+
 #: Chinese and Japanese have no spaces: each of their characters counts as a word.
-_word = re.compile(r"\s*(?:[\u3040-\u30ff\u3400-\u9fff]|[^\s\u3040-\u30ff\u3400-\u9fff]+)\s*|\s+").findall
+_spaceless = re.compile(r"[\u3002\u3040-\u30ff\u3400-\u9fff\uff01\uff1f]")
+_word = re.compile(rf"{_spaceless.pattern}|[^\s{_spaceless.pattern[1:]}+")
 
 
-def _pieces(text: str) -> Iterator[list[str]]:
-    """The words of each piece, with the white space around them."""
-    for sentence in _sentence(text):
-        held: list[str] = []
-        for word in _word(sentence):
-            held.append(word)
-            if len(held) == PIECE_WORDS or crc32(word.strip().encode()) % CUT == 0:
-                yield held
-                held = []
-        if held:
-            yield held
+def _cut(text: str) -> tuple[list[str], list[int]]:
+    """The words of the text, and how many of them stand before each piece and after the last."""
+    split = _word.findall if _spaceless.search(text) else str.split
+    words: list[str] = []
+    ends = [0]
+    for line in text.split("\n"):
+        for word in split(line):
+            words.append(word)
+            if word[-1] in STOPS or crc32(word.encode()) % CUT == 0 or len(words) - ends[-1] == PIECE_WORDS:
+                ends.append(len(words))
+        if ends[-1] < len(words):
+            ends.append(len(words))
+    return words, ends
 
 
 def pieces(text: str) -> list[str]:
-    """The text in order, cut after sentences and within long ones; joined they are the text."""
-    return ["".join(words) for words in _pieces(text)]
+    """The text in order, cut after sentences and within long ones; joined they are the text, unless it has no words."""
+    starts = [m.start() for m in _word.finditer(text)]
+    _, ends = _cut(text)
+    at = [0, *(starts[k] for k in ends[1:-1]), len(text)]
+    return [text[i:j] for i, j in zip(at, at[1:], strict=False)] if starts else []
 
 
 def _runs(text: str) -> Iterator[tuple[int, int, int]]:
@@ -52,11 +60,7 @@ def _runs(text: str) -> Iterator[tuple[int, int, int]]:
     Runs are the shortest ones from each piece on and the shortest ones up to
     each piece, so that together they cover all of a repeated passage.
     """
-    words: list[str] = []
-    ends = [0]  # words before each piece
-    for piece in _pieces(text):
-        words += [w for x in piece if (w := x.strip())]
-        ends.append(len(words))
+    words, ends = _cut(text)
     n = len(ends) - 1
     spans = set()
     stop = 0
@@ -75,7 +79,7 @@ def _runs(text: str) -> Iterator[tuple[int, int, int]]:
         if start < 0:
             break
         spans.add((start, stop))
-    for start, stop in sorted(spans):
+    for start, stop in spans:
         yield start, stop - start, xxhash.xxh3_64_intdigest(" ".join(words[ends[start]:ends[stop]])) - (1 << 63)
 
 
@@ -116,9 +120,9 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         for batch in slices(batches, "text"):
             counts, removed, texts = [], [], []
             for x, gone in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
-                parts = pieces(x)
                 drop = {i for r in gone or () for i in range(r["at"], r["at"] + r["size"])}
-                counts.append(len(parts))
+                parts = pieces(x) if drop else []
+                counts.append(len(parts) or len(_cut(x)[1]) - 1)
                 removed.append(sorted(drop))
                 texts.append("".join([p for i, p in enumerate(parts) if i not in drop]) if drop else x)
             yield pa.record_batch([batch.column("id"), pa.array(counts, pa.int32()), pa.array(removed, pa.list_(pa.int32())), pa.array(texts, pa.string())],
