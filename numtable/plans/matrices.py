@@ -422,12 +422,19 @@ def _status_rows(status: DataFrame, inverse: DataFrame) -> DataFrame:
     return ok.unionByName(other)
 
 
-def grouped_inverse(spark: SparkSession, base: str) -> DataFrame:
+def _solved_once(packed: DataFrame, out: str) -> DataFrame:
+    """The dense solve of packed matrices, stored below ``out``: status and inverse both come from it."""
+    linalg.dense_solve(packed).write.mode("error").parquet(f"{out}/solved")
+    return packed.sparkSession.read.parquet(f"{out}/solved")
+
+
+def grouped_inverse(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Inverse of every complete square matrix; other matrices get a status row."""
     cells, catalog = _tables(spark, base)
     report = mx.validate_cells(cells, catalog)
     cc = mx.complete_cells(cells, catalog, report=report)
-    solved = linalg.dense_solve(linalg.pack_square(cc.filter(F.col("n_rows") == F.col("n_cols"))))
+    solved = _solved_once(linalg.pack_square(cc.filter(F.col("n_rows") == F.col("n_cols"))),
+                          out_dir or run_dir(spark, "grouped_inverse"))
     status = (report.join(catalog.select(K, "n_rows", "n_cols"), K)
               .join(solved.select(K, "singular"), K, "left")
               .select(K, F.when(~F.col("complete"), F.lit("incomplete"))
@@ -442,7 +449,7 @@ def grouped_determinant(spark: SparkSession, base: str) -> DataFrame:
     return solved.select(K, "singular", "det", "sign", "log_abs_det")
 
 
-def matrix_product_inverse(spark: SparkSession, base: str) -> DataFrame:
+def matrix_product_inverse(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """For each matrix with a partner: P = A B, then the inverse of P with a status."""
     cells, catalog = _tables(spark, base)
     report = mx.validate_cells(cells, catalog)
@@ -460,7 +467,7 @@ def matrix_product_inverse(spark: SparkSession, base: str) -> DataFrame:
     a = cc.join(good.select(K), K, "left_semi").select(K, "i", "j", "x")
     b = cc.select(F.col(K).alias("partner_id"), "i", "j", "x").join(good.select(K, "partner_id"), "partner_id")
     prod = mx.matmul(a, b.drop("partner_id")).join(good.select(K, "n_rows"), K)
-    solved = linalg.dense_solve(linalg.pack_square(prod))
+    solved = _solved_once(linalg.pack_square(prod), out_dir or run_dir(spark, "matrix_product_inverse"))
     st = pairs.join(solved.select(K, "singular"), K, "left").select(
         K, F.when(~both, F.lit("incomplete")).when(~square, F.lit("not_square"))
         .when(F.col("singular"), F.lit("singular")).otherwise(F.lit("ok")).alias("status"))

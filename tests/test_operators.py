@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +270,23 @@ def test_partials_count_each_batch_once(spark, tmp_path):
         writer = spark.createDataFrame(rows, schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", ended)
         writer.parquet(f"{tmp_path}/batch_id={batch}/attempt={attempt}")
     assert sorted(tuple(r) for r in read_partials(spark, str(tmp_path)).select("k", "n").collect()) == [(1, 1), (1, 2), (2, 1), (2, 5)]
+
+
+def test_kmeans_matches_plain_rounds_whatever_the_ranges(spark):
+    """Made-up values with repeats, an outlier and a cluster that loses all its values."""
+    rng = np.random.default_rng(2)
+    x = np.concatenate([np.round(rng.normal(m, 2, 300), 1) for m in (0, 5, 11)] + [[1e6, -3.0, -3.0]])
+    init = np.array([30.0, 1.0, 2.0, 500.0])
+    centres, before = init.copy(), None
+    while True:
+        own = np.abs(x[:, None] - centres).argmin(axis=1)
+        centres = np.array([x[own == k].mean() if (own == k).any() else c for k, c in enumerate(centres)])
+        if before is not None and (own == before).all():
+            break
+        before = own
+    df = spark.createDataFrame([(float(v),) for v in x], "v double").repartition(3)
+    for ranges in (1, 7, 4096):
+        got = clustering.kmeans_1d(df, "v", init.tolist(), ranges=ranges).orderBy("cluster").collect()
+        assert [r["size"] for r in got] == np.bincount(own, minlength=4).tolist()
+        assert [r["centroid"] for r in got] == pytest.approx(centres.tolist())
+    assert [r["size"] for r in clustering.kmeans_1d(df.limit(0), "v", [1.0, 2.0]).collect()] == [0, 0]
