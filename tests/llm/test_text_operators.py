@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 
 from numtable.llm import bpe, exact, language_model, licences, mixing, near, passages, substrings, toxicity, vectors
+from numtable.llm.common import store
 from numtable.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, row string, n int, id string"
@@ -198,6 +199,25 @@ def test_near_vectors_equal_brute_force(spark):
     assert {found[i]["component_id"] for i in (3, 10, 11, 12, 13, 20, 21)} == {3}
 
 
+def test_pairs_of_blocks_are_read_where_they_lie(spark):
+    """30 blocks that all meet each other: every pair comes once, and no block is shuffled."""
+    rows = [(block, block % 3, b"i", b"c", b"v") for block in range(30)]
+    blocks = store(spark, spark.createDataFrame(rows, "block long, leaf long, ids binary, copies binary, v binary"), "test-blocks")
+    pairs = vectors._block_pairs(blocks, [(a, b) for a in range(3) for b in range(3)])
+    assert sorted((r["a"], r["b"]) for r in pairs.collect()) == [(a, b) for a in range(30) for b in range(a, 30)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "hashpartitioning" not in plan
+
+
+def test_near_vectors_in_several_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(100, 6)), 4, axis=0) + rng.normal(size=(400, 6)) * 0.3
+    found = {r["id"]: r for r in vectors.near_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [found[i]["n_links"] for i in range(400)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_chains_across_a_block_stay_whole():
     """150 chains of 12 vectors, each linked with the next only, whose members lie anywhere in the block."""
     turn, order = 0.4 * np.arange(12), np.random.default_rng(3).permutation(1800).reshape(150, 12)
