@@ -60,6 +60,19 @@ def test_incremental_csv_load_restarts_without_loss_or_duplicates(spark, mid_dir
     assert ingest.load_new_files(spark, files, lines, target, batch_files=7) == 0
 
 
+def test_many_small_files_load_in_one_batch(spark, tmp_path):
+    """400 made-up files of two lines each, and the same ones in batches of 300 lines."""
+    files = spark.range(400).select(F.col("id").alias("file_id"), F.timestamp_seconds(F.col("id") % 7).alias("received_ts"),
+                                    F.lit(",").alias("delimiter"), F.lit(False).alias("has_header"), F.lit(0).alias("skip_rows"))
+    lines = spark.range(800).select(F.floor(F.col("id") / 2).alias("file_id"), (F.col("id") % 2).alias("line_no"), F.concat(F.col("id").cast("string"), F.lit(",1")).alias("line"))
+    for name, options, batches in (("one", {}, 1), ("cut", {"batch_lines": 300}, 3)):
+        target = str(tmp_path / name)
+        assert ingest.load_new_files(spark, files, lines, target, **options) == batches
+        got = ingest.loaded_cells(spark, target).filter("col_no = 0").collect()
+        assert sorted((r.file_id, r.row_no, r.value) for r in got) == [(i // 2, i % 2, float(i)) for i in range(800)]
+        assert ingest.load_new_files(spark, files, lines, target, **options) == 0
+
+
 def test_correction_merge_is_idempotent(spark, mid_dir, tmp_path):
     target = str(tmp_path / "target")
     r = load(spark, mid_dir, "readings").dropDuplicates(["reading_id"])
