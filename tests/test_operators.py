@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -236,6 +237,18 @@ def test_describe_quartiles_agree_on_both_paths(spark):
     assert small["a"].median == 20.5 and small["a"].q25 == 10.75
 
 
+def test_quartiles_of_large_tables_rank_few_rows(spark, monkeypatch):
+    rng = random.Random(4)
+    values = [(rng.gauss(0, 1), None if i % 3 else float(i % 5)) for i in range(20_000)]
+    df = spark.createDataFrame(values, "a double, b double")
+    ranked = []
+    monkeypatch.setattr(stats, "running", lambda rows, *rest: ranked.append(rows.count()) or od.running(rows, *rest))
+    want, got = ({r.column: r for r in stats.describe(df, ["a", "b"], rows_per_chunk=n).collect()} for n in (100_000, 5_000))
+    for c in ("a", "b"):
+        assert [got[c][q] for q in ("q25", "median", "q75")] == pytest.approx([want[c][q] for q in ("q25", "median", "q75")], rel=1e-12)
+    assert len(ranked) == 1 and ranked[0] < 1_000
+
+
 def test_exact_bootstrap_over_many_ranges(spark):
     # made-up values 0..999; ranges of 64 rows force the two-level split
     df = spark.range(1000).select(F.col("id").alias("k"), F.col("id").cast("double").alias("v"))
