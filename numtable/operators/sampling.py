@@ -130,17 +130,25 @@ def bootstrap_means(df: DataFrame, col: str, replicates: int, seed: int,
     return sums.groupBy("replicate").agg((F.sum("_sum") / F.lit(float(total))).alias("mean"))
 
 
+SUMS_PER_TASK = 10_000_000  # weights that a task of the Poisson bootstrap draws, and sums that it holds at most
+
+
 def poisson_bootstrap_means(df: DataFrame, col: str, key: str, replicates: int, seed: int,
                             by: Sequence[str] = ()) -> DataFrame:
     """Bootstrap means with independent Poisson(1) weights instead of resampling.
 
     Each row gets one weight per replicate from a hash of (seed, key,
-    replicate); the weighted means are plain grouped sums, so Spark combines
-    them on every task before the shuffle and no row is joined or moved.
+    replicate); the weighted means are plain grouped sums, which Spark combines
+    on every task before the shuffle.  Rows are first dealt by ranges of group
+    and key, so a task holds sums of the few groups in its range only, and a
+    large group is still spread over many tasks.
     The mean is NULL where all weights of a group are 0.
     """
     reps = F.sequence(F.lit(0), F.lit(replicates - 1))
-    ex = df.select(*by, col, key, F.explode(reps).alias("replicate"))
+    rows = df.select(*by, col, key)
+    if by:
+        rows = rows.repartitionByRange(max(1, math.ceil(rows.count() * replicates / SUMS_PER_TASK)), *by, key)
+    ex = rows.select("*", F.explode(reps).alias("replicate"))
     w = poisson1(uniform(seed, F.col(key), F.col("replicate")))
     out = ex.withColumn("_w", w).groupBy(*by, "replicate").agg(
         F.sum(F.col("_w") * F.col(col)).alias("_sx"), F.sum("_w").alias("_sw"))

@@ -249,6 +249,18 @@ def test_quartiles_of_large_tables_rank_few_rows(spark, monkeypatch):
     assert len(ranked) == 1 and ranked[0] < 1_000
 
 
+def test_poisson_bootstrap_deals_groups_by_range(spark, monkeypatch):
+    """Made-up values: one group holds half of the rows; how many tasks share the work does not change the means."""
+    df = spark.range(2_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("g"), (F.col("id") % 17).cast("double").alias("x"))
+    found = []
+    for most in (10_000_000, 1_000):
+        monkeypatch.setattr(sampling, "SUMS_PER_TASK", most)
+        means = sampling.poisson_bootstrap_means(df, "x", "id", 10, 0, by=["g"])
+        found.append({(r.g, r.replicate): r["mean"] for r in means.collect()})
+    assert "rangepartitioning(g" in means._jdf.queryExecution().executedPlan().toString()
+    assert found[0] == found[1] and len(found[0]) == 10_010
+
+
 def test_exact_bootstrap_over_many_ranges(spark):
     # made-up values 0..999; ranges of 64 rows force the two-level split
     df = spark.range(1000).select(F.col("id").alias("k"), F.col("id").cast("double").alias("v"))
