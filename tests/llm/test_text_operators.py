@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from numtable.llm import bpe, exact, language_model, licences, mixing, near, passages, substrings, toxicity, vectors
 from numtable.llm.common import store
 from numtable.llm.components import components
@@ -233,6 +234,11 @@ def test_chains_across_a_block_stay_whole():
         assert {found["other"][i] for i in ids} == {min(ids)}
 
 
+def test_pipeline_stores_texts_compactly(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    assert all(name.endswith(".zstd.parquet") for name in corpus_pipeline.run(spark, small_dir).inputFiles())
+
+
 def test_toxicity_on_held_out_labels(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     truth = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{mid_dir}/labels.parquet").collect()}
