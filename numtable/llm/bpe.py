@@ -15,7 +15,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import duckdb
 import numpy as np
@@ -36,6 +36,8 @@ LONG_WORD = 512
 CACHED_PIECES = 400_000
 #: Bytes of text or ids coded at once, and memory of a worker's DuckDB connection.
 BATCH, MEMORY = 2 << 20, "256MB"
+#: Tokens after which a decoding query ends with the current text, since DuckDB sorts all tokens of a query in memory.
+DECODED = 100_000
 
 # One contraction per word and step: the leftmost pair of lowest rank.  A row's key k is
 # word * 2^20 + byte position, nk the key of the next token; rows of finished words come out not live.
@@ -173,6 +175,11 @@ class Coder:
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each row of token ids stands for."""
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // DECODED)) + 1).tolist(), len(ids)]
+        return list(chain.from_iterable(self._decode(ids[a:b]) for a, b in pairwise(cuts)))
+
+    def _decode(self, ids: list[bytes]) -> list[bytes]:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
         self._table("ids", doc=np.repeat(np.arange(len(ids), dtype=np.int32), sizes), pos=np.arange(len(tokens), dtype=np.int32), tok=tokens)

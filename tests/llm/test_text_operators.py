@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from numtable.llm import bpe, exact, language_model, licences, mixing, near, passages, substrings, toxicity, vectors
+from numtable.llm import bpe, exact, language_model, licences, mixing, near, passages, substrings, toxicity, vectors, words
 from numtable.llm.common import store
 from numtable.llm.components import components
 
@@ -289,3 +289,34 @@ def test_licences_over_several_lines_and_several_in_one(spark):
     for r in rows:
         assert {(x["family"], x["paragraph"]) for x in r["licences"]} == texts.get(r["id"], ("", set()))[1], r
     assert licences.find_licences(frame.limit(0), licences.fit(frame.limit(0))).count() == 0
+
+
+def test_pipeline_hands_wide_rows_to_python_in_small_batches(spark, docs, small_dir):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["n"])
+
+    try:
+        corpus_pipeline.drop_similar(spark, docs, small_dir)
+        wide = spark.range(0, 6000, 1, 1).selectExpr("repeat('x', 2000) as text")
+        found = [r["n"] for r in wide.mapInArrow(sizes, "n long").collect()]
+    finally:
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+    assert sum(found) >= 12_000_000 and max(found) < 5_000_000
+
+
+def test_decoding_queries_hold_few_tokens(vocabulary, monkeypatch):
+    coder, seen = bpe.Coder(vocabulary), []
+    monkeypatch.setattr(bpe, "DECODED", 10)
+    whole = coder._decode
+    monkeypatch.setattr(coder, "_decode", lambda ids: seen.append(sum(map(len, ids)) // 4) or whole(ids))
+    texts = ["", "a b c d", "e f g h i j k", "", "l m n", "o p q r s t u v w x y z", "", "é"]
+    assert coder.decode(coder.encode(texts)) == [t.encode() for t in texts]
+    assert coder.decode([]) == [] and coder.decode([b"", b""]) == [b"", b""]
+    assert len(seen) > 3 and max(seen) < 10 + 12
+
+
+def test_workers_remember_a_bounded_number_of_words():
+    for i in range(20):
+        words.word_hashes(" ".join(f"w{n}" for n in range(i * 10_000, (i + 1) * 10_000)))
+    assert len(words._hashes) <= 60_000
