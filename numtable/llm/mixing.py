@@ -128,11 +128,16 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
 
 def in_training_order(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, range-sorted by training position."""
+    """The documents of the mix, each as often as it is taken, range-sorted by training position.
+
+    The texts are stored once their positions are known, so the shuffle files of
+    the join are gone before the sort writes its own.
+    """
     plan = mix(docs, key, text, source, **options).where("copies > 0").dropDuplicates(["tie", "id"])
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(F.col(key), body(text)).alias("tie")).alias("d")
     found = rows.join(plan.alias("p"), F.col("d.id").eqNullSafe(F.col("p.id")) & (F.col("d.tie") == F.col("p.tie")))
-    return found.select("row", "d.tie", F.explode("positions").alias("position")).orderBy("position", "tie").select("row.*")
+    found = store(docs.sparkSession, found.select("row", "d.tie", "positions"), "mix-texts", compression="zstd")
+    return found.select("row", "tie", F.explode("positions").alias("position")).orderBy("position", "tie").select("row.*")
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

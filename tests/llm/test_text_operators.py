@@ -239,6 +239,16 @@ def test_pipeline_stores_texts_compactly(spark, small_dir, monkeypatch):
     assert all(name.endswith(".zstd.parquet") for name in corpus_pipeline.run(spark, small_dir).inputFiles())
 
 
+def test_mix_and_equal_texts_take_little_disk(docs):
+    """Texts are stored compactly, and the sort reads them from there instead of beside the shuffle files of a join."""
+    assert all(name.endswith(".zstd.parquet") for name in exact.equal_text_groups(docs).inputFiles())
+    ordered = mixing.in_training_order(docs)
+    files = ordered.inputFiles()
+    assert files and all("/mix-texts-" in name and name.endswith(".zstd.parquet") for name in files)
+    copies = {r["id"]: r["copies"] for r in mixing.mix(docs).collect() if r["copies"]}
+    assert set(copies) == {r["doc_id"] for r in ordered.select("doc_id").collect()}
+
+
 def test_toxicity_on_held_out_labels(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     truth = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{mid_dir}/labels.parquet").collect()}
