@@ -7,6 +7,7 @@ import json
 import math
 import os
 import re
+from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
@@ -260,6 +261,32 @@ def test_csv_export_reads_back_exactly(spark, mid_dir, tmp_path):
     assert len(order) == len(src) and order == sorted(order)
 
 
+def test_csv_export_sorts_once_for_files_and_result(spark, tmp_path):
+    """Made-up readings with missing keys, repeated rows, empty texts and texts that need quotes."""
+    stamp = datetime(2026, 1, 2, 3, 4, 5, 6, tzinfo=timezone.utc)
+    texts = ["ok", "", None, "a,b", 'say "x"', "two\nlines", "cr\r", "x"] * 5
+    rows = [(i if i != 7 else None, i % 3 if i % 5 else None, stamp if i % 4 else None, stamp, i + 0.5, math.nan, None, 1e300, text, None)
+            for i, text in enumerate(texts)]
+    readings = spark.createDataFrame(rows + rows[:9], "reading_id long, series_id long, obs_ts timestamp, arrival_ts timestamp, "
+                                     "a double, b double, c double, d double, flag string, corrects_id long")
+    readings.write.parquet(str(tmp_path / "readings.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ingest.readings_csv_export(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    first = lambda c: (c is not None, c)
+    want = sorted(((r.series_id, r.obs_ts, r.reading_id) for r in readings.distinct().collect()), key=lambda k: [first(x) for x in k])
+    assert [r.reading_id for r in got] == [k[2] for k in want]
+    files = [open(f, newline="").read() for f in sorted(glob.glob(str(tmp_path / "out" / "csv" / "part-*")))]
+    header = ",".join(readings.columns) + "\n"
+    assert sum(f.startswith(header) for f in files) == sum(bool(f) for f in files) > 1
+    assert "".join(f.removeprefix(header) for f in files) == "".join(r.line + "\n" for r in got)
+    lines = {r.reading_id: r.line for r in got}
+    assert lines[1] == "1,1,2026-01-02T03:04:05.000006Z,2026-01-02T03:04:05.000006Z,1.5,NaN,,1.0E300,,"
+    assert lines[4].endswith(',"say ""x""",') and lines[5].endswith(',"two\nlines",') and lines[None].startswith(",1,")
+
+
 def test_numeric_parse_of_a_made_up_file(spark):
     # a made-up export: two preamble lines, a quoted header, a blank line, a short row and dirt
     files = spark.createDataFrame([(1, "f.csv", ";", True, 2, None)],
