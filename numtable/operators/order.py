concat_tables: number large tables by position where their rows already lie

Symptom: concat_tables shuffled its rows again after they had been sorted into chunks, and counted the readings twice.
Evidence: on 12.7 million readings and 3 million observations it wrote 1323 MB of shuffle. Each numbered row was moved three times: to drop copies, to cut chunks, and to number rows within chunks.
Fix: a stored chunk is one partition, so its rows are sorted and numbered in place, and only one small row a chunk is broadcast with the chunk's offset. The count of the readings is taken once and passed on. All jobs that number ungrouped tables of over 2 million rows use this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 276 s, shuffle 1.61 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.43 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1304 -> 883 s, shuffle 9.63 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 324 -> 264 s, shuffle 1.61 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.43 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -118,14 +118,15 @@ def chunk(df: DataFrame, by: Sequence[str], order: Sequence[str | Key],
 
 def positions(df: DataFrame, order: Sequence[str | Key], by: Sequence[str] = (),
               pos: str = "pos", scope: str = "group",
-              rows_per_chunk: int | None = None) -> DataFrame:
+              rows_per_chunk: int | None = None, total: int | None = None) -> DataFrame:
     """Add dense 0-based positions in ``order``.
 
     ``scope='group'`` numbers rows within each ``by`` group; ``'global'``
     numbers all rows in (by, order) order.  The order must be total (end
-    with a unique key) for the result to be repeatable.
+    with a unique key) for the result to be repeatable.  A caller that knows
+    the row count passes it as ``total`` to save the counting pass.
     """
-    ch = chunk(df, by, order, rows_per_chunk)
+    ch = chunk(df, by, order, rows_per_chunk, total)
     return positions_of(ch, pos, scope)
 
 
@@ -138,6 +139,8 @@ def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFra
         else:
             w = Window.orderBy(*[k.sort_col() for k in ch.order])
         return df.withColumn(pos, (F.row_number().over(w) - 1).cast("bigint"))
+    if not by:
+        return _number_in_place(ch, pos)
     if not ch.chunked:
         # global numbering across whole groups: number within each group,
         # then add offsets from the running count of the groups before it
@@ -160,6 +163,19 @@ def positions_of(ch: Chunked, pos: str = "pos", scope: str = "group") -> DataFra
         "_rn", "_off", "_chunk")
 
 
+def _number_in_place(ch: Chunked, pos: str) -> DataFrame:
+    """Positions over all chunks without moving a row: every stored chunk is one partition."""
+    # The lower 33 bits of Spark's id are the row's place in its partition.
+    place = F.monotonically_increasing_id() % (1 << 33)
+    local = ch.df.sortWithinPartitions(*[k.sort_col() for k in ch.order]).withColumn("_place", place)
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ch.df.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_cnt")).select(
+        "_chunk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    # The broadcast has one small row a chunk.
+    out = local.join(F.broadcast(offsets), "_chunk")
+    return out.withColumn(pos, F.col("_off") + F.col("_place")).drop("_place", "_off", "_chunk")
+
+
 def first_rows(df: DataFrame, order: Sequence[str | Key], k: int, by: Sequence[str], pos: str = "pos") -> DataFrame:
     """The first ``k`` rows of each group, with their positions.
 

@@ -18,18 +18,18 @@ READINGS = "(select distinct * from readings)"
 OBS = "(select distinct * from observations)"
 
 
-def _numbered(df: DataFrame, key: str, pos: str = "pos") -> DataFrame:
-    return od.positions(df, [key], pos=pos)
+def _numbered(df: DataFrame, key: str, pos: str = "pos", total: int | None = None) -> DataFrame:
+    return od.positions(df, [key], pos=pos, total=total)
 
 
 def concat_tables(spark: SparkSession, base: str) -> DataFrame:
     """Readings (a, b) by reading_id, then observations (f1, f2) by obs_id, numbered."""
     r = distinct(spark, base, "readings", ["reading_id", "a", "b"])
     o = distinct(spark, base, "observations", ["obs_id", "f1", "f2"])
-    parts = [_numbered(r, "reading_id", "_p").select("_p", "a", "b"),
+    first = r.count()
+    parts = [_numbered(r, "reading_id", "_p", first).select("_p", "a", "b"),
              _numbered(o, "obs_id", "_p").select("_p", "f1", "f2")]
     both = table.concat_by_position(parts, source="source")
-    first = r.count()
     pos = F.when(F.col("source") == 0, F.col("_p")).otherwise(F.col("_p") + F.lit(first))
     return both.select(pos.cast("bigint").alias("pos"), F.col("source").cast("int"), "a", "b")
 

@@ -14,7 +14,7 @@ import pytest
 
 from numtable.operators import order, stats
 from numtable.operators.order import CHUNK_CONF
-from numtable.plans import models, observations, readings_order, readings_stats, resampling
+from numtable.plans import models, observations, positional, readings_order, readings_stats, resampling
 from oracle import assert_same, duck
 
 JOBS = [
@@ -36,6 +36,9 @@ JOBS = [
     (readings_stats.series_quantiles, readings_stats.SERIES_QUANTILES_SQL),
     (observations.label_encode, observations.LABEL_ENCODE_SQL),
     (resampling.k_fold_split, resampling.K_FOLD_SPLIT_SQL),
+    (positional.concat_tables, positional.CONCAT_TABLES_SQL),
+    (positional.table_arithmetic, positional.TABLE_ARITHMETIC_SQL),
+    (positional.positional_align, positional.POSITIONAL_ALIGN_SQL),
 ]
 
 
@@ -94,6 +97,17 @@ def test_cut_inputs_keep_every_kind_of_key(spark):
     assert sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
 
 
+def test_positions_over_chunks_move_no_row_again(spark):
+    """Once the rows lie in their chunks, only the counts of the chunks are shuffled."""
+    df = spark.range(100).selectExpr("nullif(id * 37 % 100, 40) as id", "id as pos", "string(id) as text").repartition(4)
+    got = order.positions(df, ["id"], rows_per_chunk=9)
+    assert got.columns == df.columns
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    ids = [r.id for r in sorted(got.collect(), key=lambda r: r.pos)]
+    assert ids == [None, *(i for i in range(100) if i != 40)] and {r.pos for r in got.collect()} == set(range(100))
+
+
 def test_smoothing_goes_on_across_batches_and_chunks(spark):
     """Values made up for the test, with gaps at the start, in Arrow batches of seven rows."""
     rng = random.Random(1)
