table_arithmetic: leave out rows without a partner before they are shuffled

Symptom: table_arithmetic shuffled and sorted every reading, also those beyond the last observation, which have no row to be paired with.
Evidence: of 1,256,250 readings only the first 300,000 have an observation at their position, yet all of them passed two shuffles (83 of 105 MB) and one sort.
Fix: the pass that counts each table also gives quantiles of its key. A table over twice as long as the other drops the keys past the other's length, before copies are removed and rows are sorted. An exact count makes sure that every row with a partner is still there; otherwise the table stays whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 279 s, shuffle 2.44 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.61 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1364 -> 706 s, shuffle 14.67 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.66 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 391 -> 266 s, shuffle 2.38 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.61 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -176,6 +176,31 @@ def _number_in_place(ch: Chunked, pos: str) -> DataFrame:
     return out.withColumn(pos, F.col("_off") + F.col("_place")).drop("_place", "_off", "_chunk")
 
 
+def without_tails(tables: Sequence[tuple[DataFrame, str]]) -> list[tuple[DataFrame, int]]:
+    """Each ``(table, numeric key)`` without most rows beyond the shortest table's length, and its row count.
+
+    Rows keep their position in key order, so tables that are paired by position
+    need not sort the long tail of one of them.  The tail starts a little after an
+    approximate quantile of the key; an exact count then shows that enough rows
+    are left, else the table stays whole.  NULL keys come first and stay.
+    """
+    hundredths = [k / 100 for k in range(1, 101)]
+    sized = []
+    for df, key in tables:
+        x = F.col(key).cast("double")
+        sized.append((df, x, *df.agg(F.count(F.lit(1)), F.percentile_approx(x, hundredths)).first()))
+    shortest = min(total for _, _, total, _ in sized)
+    out = []
+    for df, x, total, quantiles in sized:
+        if quantiles and 2 * shortest < total:  # with fewer rows to drop, the second count would not pay
+            head = df.filter(x.isNull() | (x <= quantiles[math.ceil(100 * shortest / total)]))
+            kept = head.count()
+            if kept >= shortest:
+                df, total = head, kept
+        out.append((df, total))
+    return out
+
+
 def first_rows(df: DataFrame, order: Sequence[str | Key], k: int, by: Sequence[str], pos: str = "pos") -> DataFrame:
     """The first ``k`` rows of each group, with their positions.
 

@@ -47,9 +47,10 @@ def table_arithmetic(spark: SparkSession, base: str) -> DataFrame:
     """Readings (a, b, c) and observations (f1, f2) paired by row and column position."""
     r = distinct(spark, base, "readings", ["reading_id", "a", "b", "c"])
     o = distinct(spark, base, "observations", ["obs_id", "f1", "f2"])
-    left = _numbered(r, "reading_id").select("pos", *[nan_to_null(c).alias(c) for c in "abc"])
-    right = _numbered(o, "obs_id").select("pos", nan_to_null("f1").alias("f1"),
-                                          nan_to_null("f2").alias("f2"))
+    (r, n_r), (o, n_o) = od.without_tails([(r, "reading_id"), (o, "obs_id")])
+    left = _numbered(r, "reading_id", total=n_r).select("pos", *[nan_to_null(c).alias(c) for c in "abc"])
+    right = _numbered(o, "obs_id", total=n_o).select("pos", nan_to_null("f1").alias("f1"),
+                                                     nan_to_null("f2").alias("f2"))
     paired = table.align_by_position(left, right, how="inner", flag=None)
     a, b, f1, f2 = F.col("a"), F.col("b"), F.col("f1"), F.col("f2")
     return paired.select("pos", (a + f1).alias("add_a"), (b + f2).alias("add_b"),

@@ -108,6 +108,28 @@ def test_positions_over_chunks_move_no_row_again(spark):
     assert ids == [None, *(i for i in range(100) if i != 40)] and {r.pos for r in got.collect()} == set(range(100))
 
 
+@pytest.mark.parametrize("first", [0, -500, 2 ** 62])
+@pytest.mark.parametrize("short", [0, 1, 37, 499, 999])
+def test_rows_without_a_partner_go_before_the_sort(spark, first, short):
+    """Keys next to each other, also where a double no longer tells them apart, with one missing and some repeated."""
+    long = spark.range(first, first + 1000).selectExpr(f"nullif(id, {first + 500}) as k")
+    long = long.union(long.limit(50)).dropDuplicates(["k"])
+    other = spark.range(short).withColumnRenamed("id", "n")
+    (head, total), (same, n) = order.without_tails([(long, "k"), (other, "n")])
+    assert (total, n) == (head.count(), same.count()) and n == short
+    assert total == 1000 if short > 499 else short <= total
+    if first < 2 ** 53 and short < 499:
+        assert total <= short + 30
+    want = [None, *(i for i in range(first, first + 1000) if i != first + 500)]
+    assert [r.k for r in head.orderBy("k").collect()] == want[:total]
+
+
+def test_paired_tables_sort_only_rows_with_a_partner(spark, mid_dir):
+    """Of about 12,600 readings only 3,000 have an observation at their position."""
+    plan = positional.table_arithmetic(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "cast(reading_id" in plan and "cast(obs_id" not in plan
+
+
 def test_smoothing_goes_on_across_batches_and_chunks(spark):
     """Values made up for the test, with gaps at the start, in Arrow batches of seven rows."""
     rng = random.Random(1)
